@@ -73,3 +73,47 @@ def time_bucket(ts: str | Column, seconds: int) -> Column:
     """An integer bucket of a timestamp, ``seconds`` wide, usable as ``bucket``."""
     col = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(col.cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+def _neighbour(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket: str,
+               cols: Sequence[str], out: str, previous: bool) -> DataFrame:
+    keys = list(keys)
+    order = F.struct(*order_cols)
+    payload = F.struct(*cols)
+    inner = Window.partitionBy(*keys, bucket).orderBy(*order_cols)
+    shift = F.lag if previous else F.lead
+    staged = df.withColumn(f"_{out}_in", shift(payload).over(inner))
+    # The edge row of each (key, bucket): last row for "previous", first for "next".
+    pick = F.max_by if previous else F.min_by
+    edges = staged.groupBy(*keys, bucket).agg(pick(payload, order).alias("_edge"))
+    # One row per non-empty bucket of a key: bounded by the key's time span
+    # divided by the bucket width, not by the key's row count.
+    across = Window.partitionBy(*keys).orderBy(bucket)
+    edges = edges.select(*keys, bucket, shift("_edge").over(across).alias(f"_{out}_across"))
+    joined = staged.join(edges, [*keys, bucket], "inner")
+    return (joined.withColumn(out, F.coalesce(F.col(f"_{out}_in"), F.col(f"_{out}_across")))
+            .drop(f"_{out}_in", f"_{out}_across"))
+
+
+def previous_row(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket: str,
+                 cols: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: a struct of ``cols`` from the previous row of the same keys.
+
+    ``order_cols`` must order rows uniquely within ``keys`` and ``bucket`` must
+    not decrease along that order. Windows are partitioned by ``(keys,
+    bucket)``; the hand-over between buckets runs on one row per bucket.
+    """
+    return _neighbour(df, keys, order_cols, bucket, cols, out, previous=True)
+
+
+def next_row(df: DataFrame, keys: Sequence[str], order_cols: Sequence[str], bucket: str,
+             cols: Sequence[str], out: str) -> DataFrame:
+    """Add ``out``: a struct of ``cols`` from the next row of the same keys."""
+    return _neighbour(df, keys, order_cols, bucket, cols, out, previous=False)
+
+
+def seconds_between(start: str | Column, end: str | Column) -> Column:
+    """Exact seconds from ``start`` to ``end``, with microsecond fractions."""
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    return (F.timestamp_diff("MICROSECOND", s, e) / F.lit(1_000_000.0)).cast("double")

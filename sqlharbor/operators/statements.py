@@ -224,9 +224,10 @@ def approx_top_submitters(statements: DataFrame, share: float = 0.01, k: int = 2
     """
     log = unique_statements(statements)
     per_user = log.groupBy("warehouse_id", "submitted_by").agg(F.count(F.lit(1)).alias("n"))
-    totals = per_user.groupBy("warehouse_id").agg(F.sum("n").alias("total"))
-    heavy = (per_user.join(totals, F.col("warehouse_id").eqNullSafe(totals["warehouse_id"]))
-             .drop(totals["warehouse_id"])
+    totals = per_user.groupBy(F.col("warehouse_id").alias("total_warehouse")).agg(
+        F.sum("n").alias("total"))
+    heavy = (per_user.join(totals, per_user["warehouse_id"].eqNullSafe(totals["total_warehouse"]))
+             .drop("total_warehouse")
              .where(F.col("n") > F.col("total") * F.lit(share)))
     ranked = heavy.groupBy("warehouse_id").agg(
         F.slice(F.sort_array(F.collect_list(F.struct(F.lit(0) - F.col("n"), "submitted_by"))),

@@ -12,13 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quoted string literal; a doubled quote '' stands for one quote inside it.
-_STRING_LITERAL = r"'(?:[^']|'')*'"
+# The repeated group only repeats per doubled quote, so long literals do not
+# deepen the JVM regex engine's recursion.
+_STRING_LITERAL = r"'[^']*(?:''[^']*)*'"
 # A line comment, up to (not including) the end of the line.
 _LINE_COMMENT = r"--[^\r\n]*"
 # A number that is not part of an identifier such as t1 or c_2.
 _NUMBER = r"(?<![A-Za-z0-9_$.])(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?(?![A-Za-z0-9_$])"
-# A parenthesised list of placeholders, such as the IN-list (?, ?, ?).
-_PLACEHOLDER_LIST = r"\(\s*\?(?:\s*,\s*\?)*\s*\)"
+# A parenthesised list of placeholders, such as the IN-list (?, ?, ?). Written
+# with a character class, not a repeated group, so an IN-list of thousands of
+# values is matched iteratively instead of by one recursion per value.
+_PLACEHOLDER_LIST = r"\(\s*\?[\s?,]*\)"
 
 
 def normalized_sql(text: str | Column) -> Column:

@@ -7,9 +7,12 @@ the same tables, so tests can check the Spark plans against them.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sqlharbor.operators import clusters, commands, statements
+from sqlharbor.session import scratch_root
 from sqlharbor.sources.tables import read_table
 
 
@@ -351,3 +354,21 @@ FROM q LEFT JOIN cluster_specs c ON q.cluster_id = c.cluster_id
 WHERE secs > 0 OR start_ts = end_ts
 GROUP BY 1, 2
 """
+
+
+def statement_failure_model(spark, table_dir, model_path: str | None = None):
+    """Learn failure from earlier statements; score the later, held-out ones.
+
+    The fitted pipeline is saved under ``model_path`` (by default a new folder
+    under the session's checkpoint folder) so new statements can be scored
+    with ``PipelineModel.load`` without refitting.
+    """
+    from sqlharbor.operators import failure_model
+    clean = statements.statement_log_clean(_t(spark, table_dir, "statements"),
+                                           _t(spark, table_dir, "statement_polls"))
+    labelled = failure_model.labelled_statements(clean)
+    train, test = failure_model.time_split(labelled)
+    model = failure_model.fit_failure_model(train)
+    model.write().overwrite().save(model_path or os.path.join(
+        scratch_root(spark, "failure-model"), "model"))
+    return failure_model.predicted_failures(model, test)

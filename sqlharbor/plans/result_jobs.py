@@ -209,3 +209,33 @@ def result_csv_export(spark, table_dir, out_path: str | None = None):
     out_path = out_path or scratch_root(spark, "csv-export")
     return export_results_csv(spark, rows, decoded_manifests, _duplicate_free(decoded_manifests),
                               out_path)
+
+
+def typed_result_tables(spark, table_dir, out_path: str | None = None):
+    """Each decoded result written as its own Parquet table with a typed schema.
+
+    Tables land in ``out_path/tables/statement_id=<id>/``; each folder reads
+    back alone as that result with its manifest's column names and types.
+    Returns one row per statement: its folder, rows and files written, or
+    why it was held back (quarantined by decoding).
+    """
+    from sqlharbor.operators import typed_tables
+    rows, decoded_manifests, quarantine = _decoded(spark, table_dir)
+    out_path = out_path or scratch_root(spark, "typed-tables")
+    written = typed_tables.write_typed_tables(rows, decoded_manifests, out_path)
+    listing = os.path.join(out_path, "written")
+    written.write.mode("overwrite").parquet(listing)
+    per_statement = (spark.read.parquet(listing).groupBy("statement_id")
+                     .agg(F.sum("rows").cast("long").alias("rows"),
+                          F.count(F.lit(1)).cast("long").alias("files")))
+    tables = os.path.join(out_path, "tables")
+    done = per_statement.select(
+        "statement_id",
+        F.concat(F.lit(tables + "/statement_id="), F.url_encode("statement_id")).alias("path"),
+        "rows", "files", F.lit(None).cast("string").alias("held_reason"))
+    not_written = (quarantine
+                   .select("statement_id", F.lit(None).cast("string").alias("path"),
+                           F.lit(None).cast("long").alias("rows"),
+                           F.lit(None).cast("long").alias("files"),
+                           F.col("reason").alias("held_reason")))
+    return done.unionByName(not_written)

@@ -174,16 +174,23 @@ def statement_column_widths(spark, table_dir):
 def statement_preview_render(spark, table_dir, out_path: str | None = None):
     """The aligned 100-row preview of each decoded result, one row per line.
 
-    The lines are also written as one text folder per statement.
+    The lines are written once as one table (``out_path/lines``), which is
+    returned; from it each statement's preview is written as one text file
+    of lines under ``out_path/text/statement_id=<id>/``. Writing the table
+    first keeps the decoding out of the many-file write.
     """
     rows, decoded_manifests, _ = _decoded(spark, table_dir)
     widths = render.statement_column_widths(rows, decoded_manifests)
     counts = render.row_counts(rows)
     lines = render.statement_preview_render(rows, widths, counts)
-    out_path = out_path or os.path.join(scratch_root(spark, "previews"), "lines")
-    (lines.repartition("statement_id").sortWithinPartitions("statement_id", "line_no")
-     .write.mode("overwrite").partitionBy("statement_id").parquet(out_path))
-    return spark.read.parquet(out_path).select("statement_id", "line_no", "line")
+    out_path = out_path or scratch_root(spark, "previews")
+    table = os.path.join(out_path, "lines")
+    lines.write.mode("overwrite").parquet(table)
+    stored = spark.read.parquet(table).select("statement_id", "line_no", "line")
+    (stored.repartition("statement_id").sortWithinPartitions("statement_id", "line_no")
+     .select("statement_id", "line").write.mode("overwrite").partitionBy("statement_id")
+     .text(os.path.join(out_path, "text")))
+    return stored
 
 
 def statement_records_json(spark, table_dir):

@@ -192,7 +192,7 @@ def chunk_chain_walk(spark: SparkSession, chunks: DataFrame) -> DataFrame:
                     (F.col("n_chunks") - F.col("reached")).cast("long").alias("unreached")))
 
 
-def reference_truncated_read(spark: SparkSession, chunks: DataFrame) -> DataFrame:
+def truncated_paging_audit(spark: SparkSession, chunks: DataFrame) -> DataFrame:
     """Rows an old paging rule returned per result, against all stored rows.
 
     The old rule keeps chunk 0, then follows pointers from the chunk chunk 0

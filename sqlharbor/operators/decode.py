@@ -8,8 +8,8 @@ chunks of text rows. The plan here is:
    (``row_number = row_base + index in data_array``), no per-statement window;
 3. fold each statement's manifest into one ordered array of columns
    (position order, NULL positions last by name);
-4. join chunks to that array at chunk level, salting statements that own a
-   large share of the chunks, so rows are never joined one by one;
+4. join chunks to that array at chunk level, once, salting statements that
+   own a large share of the chunks, so rows are never joined one by one;
 5. decode cells with higher-order functions over the column array, inside
    whole-stage generated code.
 
@@ -82,10 +82,11 @@ def decoded_chunks(chunks: DataFrame, manifests: DataFrame) -> tuple[DataFrame,
     ordered = ordered_manifests(manifests)
     hot = _chunk_hot_keys(chunks)
     joined = salted_join(numbered, ordered, ["statement_id"], "chunk_index", hot=hot)
-    bad = (joined.where(chunk_has_bad_cell(F.col("data_array"), F.col("cols")))
-           .select("statement_id").distinct())
-    clean_manifests = ordered.join(bad, "statement_id", "left_anti")
-    good = salted_join(numbered, clean_manifests, ["statement_id"], "chunk_index", hot=hot)
+    flagged = joined.withColumn("_bad", chunk_has_bad_cell(F.col("data_array"), F.col("cols")))
+    bad = flagged.where(F.col("_bad")).select("statement_id").distinct()
+    # One chunk-to-manifest join serves both outputs; the bad statements are
+    # few ids, which adaptive execution broadcasts when they turn out small.
+    good = flagged.join(bad, "statement_id", "left_anti").drop("_bad")
     no_manifest = (numbered.select("statement_id").distinct()
                    .join(ordered.select("statement_id"), "statement_id", "left_anti"))
     quarantine = (bad.withColumn("reason", F.lit("unparsable cell"))

@@ -48,9 +48,9 @@ def chunk_chain_walk(spark, table_dir):
     return chunk_ops.chunk_chain_walk(spark, _chunks(spark, table_dir))
 
 
-def reference_truncated_read(spark, table_dir):
+def truncated_paging_audit(spark, table_dir):
     """Rows an old paging rule returned per result, against all stored rows."""
-    return chunk_ops.reference_truncated_read(spark, _chunks(spark, table_dir))
+    return chunk_ops.truncated_paging_audit(spark, _chunks(spark, table_dir))
 
 
 def preview_overflow_by_statement(spark, table_dir):

@@ -232,14 +232,13 @@ def typed_result_tables(spark, table_dir, out_path: str | None = None):
     written = typed_tables.write_typed_tables(rows, decoded_manifests, out_path)
     listing = os.path.join(out_path, "written")
     written.write.mode("overwrite").parquet(listing)
+    folder = F.regexp_extract("file", r"^(.*)/[^/]*$", 1)
     per_statement = (spark.read.parquet(listing).groupBy("statement_id")
-                     .agg(F.sum("rows").cast("long").alias("rows"),
+                     .agg(F.first(folder).alias("path"),
+                          F.sum("rows").cast("long").alias("rows"),
                           F.count(F.lit(1)).cast("long").alias("files")))
-    tables = os.path.join(out_path, "tables")
-    done = per_statement.select(
-        "statement_id",
-        F.concat(F.lit(tables + "/statement_id="), F.url_encode("statement_id")).alias("path"),
-        "rows", "files", F.lit(None).cast("string").alias("held_reason"))
+    done = per_statement.select("statement_id", "path", "rows", "files",
+                                F.lit(None).cast("string").alias("held_reason"))
     not_written = (quarantine
                    .select("statement_id", F.lit(None).cast("string").alias("path"),
                            F.lit(None).cast("long").alias("rows"),

@@ -49,13 +49,16 @@ def harbor_session(master: str | None = None, shuffle_partitions: int | None = N
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local test run), a fresh folder under the
-    system temp directory is created and registered, so ``checkpoint()`` and
-    streaming checkpoints always land somewhere every executor can reach.
+    When a local-mode session names none (a test run on one machine), a fresh
+    folder under the system temp directory is created and registered. A
+    session on a cluster must name a shared folder: a machine-local one would
+    not be reachable by every executor, so its absence is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="sqlharbor-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)

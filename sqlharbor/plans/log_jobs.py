@@ -372,3 +372,8 @@ def statement_failure_model(spark, table_dir, model_path: str | None = None):
     model.write().overwrite().save(model_path or os.path.join(
         scratch_root(spark, "failure-model"), "model"))
     return failure_model.predicted_failures(model, test)
+
+
+def command_latency_quantiles(spark, table_dir):
+    """Approximate run-time percentiles of finished remote commands per cluster and language."""
+    return commands.command_latency_quantiles(_t(spark, table_dir, "command_runs"))

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sqlharbor.llm.chat_format import format_conversations, read_back
 from sqlharbor.llm.decontamination import find_leaks
+from sqlharbor.llm.html_extract import extract_main_text, sample_words, train_labeller
 from sqlharbor.llm.language_id import fit_language_model, identify_languages
 from sqlharbor.llm.line_dedup import drop_shared_lines
 from sqlharbor.llm.packing import pack_documents
@@ -84,3 +86,16 @@ def packed_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed training sequences."""
     return pack_documents(table(spark, table_dir, "documents"), os.environ["TOKENIZER_DIR"],
                           SEQUENCE_TOKENS, with_ids=False)
+
+
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = table(spark, table_dir, "pages")
+    model = train_labeller(sample_words(pages, "html"))
+    return extract_main_text(pages.select("page_id", "url", "html"), model).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations into training windows and report what reads back from them."""
+    return read_back(format_conversations(turns, os.environ["TOKENIZER_DIR"]))

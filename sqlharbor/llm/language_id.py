@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sqlharbor.llm.optimizer import Adam
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
@@ -112,9 +114,7 @@ def train(windows: np.ndarray, labels: Sequence[str], epochs: int = 6, batch: in
                       [rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS],
                       rng.normal(0, 0.3, (len(WIDTHS) * FILTERS, len(names))).astype(np.float32),
                       np.zeros(len(names), dtype=np.float32))
-    params = [*net.taps, net.dense, net.bias]
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    step = 0
+    adam = Adam([*net.taps, net.dense, net.bias], rate)
     for _ in range(epochs):
         order = rng.permutation(len(y))
         for at in range(0, len(order), batch):
@@ -136,12 +136,7 @@ def train(windows: np.ndarray, labels: Sequence[str], epochs: int = 6, batch: in
                     np.add.at(g[tap], (x[n[:, None], peak + tap], np.arange(FILTERS)[None, :]),
                               part)
                 grads.append(g)
-            grads += [active.T @ slope, slope.sum(axis=0)]
-            step += 1
-            for p, g, (m, v) in zip(params, grads, moments):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                p -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
+            adam.update([*grads, active.T @ slope, slope.sum(axis=0)])
     return net
 
 

@@ -16,6 +16,7 @@ from sqlharbor.llm.packing import pack_documents
 from sqlharbor.llm.quality import judge_quality
 from sqlharbor.llm.secret_scan import find_secrets, spans_text
 from sqlharbor.llm.simhash import near_duplicate_groups
+from sqlharbor.llm.substring_dedup import drop_repeated_passages
 
 HELD_OUT_FOLDS = 5
 SIMHASH_SHINGLE = 3
@@ -57,6 +58,12 @@ def shared_line_removal(spark: SparkSession, table_dir: str) -> DataFrame:
                        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def repeated_passage_removal(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per document the bytes removed as repeated, and a digest of those that stay."""
+    kept = drop_repeated_passages(table(spark, table_dir, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
 def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_duplicate_groups(table(spark, table_dir, "documents"), shingle=SIMHASH_SHINGLE)

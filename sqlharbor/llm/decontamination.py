@@ -74,7 +74,7 @@ class ItemIndex:
         lengths = np.bincount(owner, minlength=len(items))
         df = np.bincount(term, minlength=len(terms))
         idf = np.log1p((len(items) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths / max(1, lengths.mean()))
+        norm = K1 * (1 - B + B * lengths * len(items) / max(1, lengths.sum()))
         weight = idf[term] * tf * (K1 + 1) / (tf + norm[item])
         share = weight / np.bincount(item, weight, len(items))[item]
         blocks = -(-len(items) // BLOCK_ITEMS)

@@ -34,7 +34,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn",
           "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small",
           "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-# Opening one of these ends an open element of the same kind.
+# Opening one of these ends an open element of the same kind; any block ends a paragraph.
 SIBLINGS = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
 PATH_SLOTS, WORD_SLOTS = 4096, 1024
@@ -50,7 +50,10 @@ ASIDE_NAMES = ("nav", "navbar", "navigation", "menu", "header", "masthead", "foo
                "search", "share", "social", "related", "recommended", "breadcrumb", "breadcrumbs",
                "pagination", "widget", "popup", "modal", "toolbar", "copyright", "tags", "legal")
 MAIN_NAMES = ("content", "article", "post", "entry", "story", "main", "text", "body", "page")
-MAIN_TAGS = ("p", "h1", "h2", "h3", "li", "blockquote", "td", "pre", "div", "figcaption", "dd")
+MAIN_INNER = (("p",), ("p",), ("p",), ("h1",), ("h2",), ("h3",), ("ul", "li"), ("ol", "li"),
+              ("blockquote",), ("blockquote", "p"), ("pre",), ("table", "tr", "td"), ("div",),
+              ("div", "p"), ("section", "p"), ("section", "h2"), ("figure", "figcaption"),
+              ("dl", "dd"), ())
 INNER_TAGS = (("ul", "li"), ("p",), (), ("div",), ("h1",), ("h2",), ("h3",), ("article", "p"),
               ("div", "p"), ("blockquote",), ("table", "tr", "td"))
 Block = tuple[tuple[int, ...], str]
@@ -93,11 +96,12 @@ def blocks(page: str) -> list[Block]:
             end = re.compile(rf"</{name}\s*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif name not in VOID and not m[3].endswith("/"):
-            if name in SIBLINGS:
-                for i in range(len(stack) - 1, max(-1, len(stack) - 6), -1):
-                    if stack[i][0] == name:
-                        del stack[i:]
-                        break
+            i = len(stack) - 1
+            while name not in INLINE and i >= 0 and stack[i][0] in INLINE | SIBLINGS:
+                if stack[i][0] == "p" or stack[i][0] == name:
+                    del stack[i:]
+                    break
+                i -= 1
             words = re.findall(r"[a-z]+", " ".join(NAMES.findall(m[3])).lower())
             stack.append((name, (slot("<" + name), *map(slot, words))))
     held.append(page[at:])
@@ -272,7 +276,7 @@ def random_page(rng: random.Random, words: Sequence[str]) -> tuple[list[Block],
     for _ in range(rng.choice((0, 2, 5, 10, 20, 40)) + rng.randint(1, 4)):
         if rng.random() < 0.08:
             aside(main)
-        inner = [slot("<" + rng.choice(MAIN_TAGS))] if rng.random() < 0.95 else []
+        inner = [slot("<" + t) for t in rng.choice(MAIN_INNER)]
         found.append(((tuple(main + inner), text(rng.random() < 0.3)), 1))
     for _ in range(rng.randint(0, 4)):
         aside(root if rng.random() < 0.8 else main)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from sqlharbor.llm.words import WHITE_SPACE, find_words, groups
 
 # Bytes from which a band holds, then the least and the largest compressed share allowed.
-BANDS = ((0, 0.0, 9.0), (200, 0.15, 0.95), (1000, 0.12, 0.85), (4000, 0.10, 0.80),
-         (20000, 0.06, 0.75))
+BANDS = ((0, 0.0, 9.0), (200, 0.25, 0.95), (1000, 0.20, 0.85), (4000, 0.18, 0.80),
+         (20000, 0.15, 0.75))
 CHUNK = 4096
 BAD_CHUNKS = 0.3
 LEVEL = 3

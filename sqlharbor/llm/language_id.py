@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sqlharbor.llm.optimizer import Adam
+from sqlharbor.llm.words import groups
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -206,10 +207,10 @@ def identify_languages(docs: DataFrame, model: ByteConvNet | None, text: str = "
             known = [i for i, t in enumerate(texts)
                      if model and t and any(map(str.isalpha, t))]
             labels, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-            if known:
-                names, probs = model.predict([texts[i].encode() for i in known], tables)
-                scores[known] = probs
-                for i, name in zip(known, names):
+            for part in groups([len(texts[i]) for i in known]):
+                own = known[part]
+                names, scores[own] = model.predict([texts[i].encode() for i in own], tables)
+                for i, name in zip(own, names):
                     labels[i] = name
             yield pa.RecordBatch.from_arrays(
                 [*b.columns, pa.array(labels, pa.string()), pa.array(scores)],

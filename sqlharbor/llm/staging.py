@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sqlharbor.session import scratch_root
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return the stored table.
@@ -16,4 +20,14 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     spark: SparkSession = df.sparkSession
     path = scratch_root(spark, purpose)
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``staged`` wrote, once nothing reads them any more."""
+    for df in tables:
+        session = df.sparkSession
+        path = session._jvm.org.apache.hadoop.fs.Path(_folders.pop(df))
+        path.getFileSystem(session._jsc.hadoopConfiguration()).delete(path, True)

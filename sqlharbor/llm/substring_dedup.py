@@ -1,8 +1,8 @@
 """Removing passages that an earlier document already holds, byte for byte.
 
 Whether a string of ``length`` bytes occurs elsewhere is settled by prefix
-doubling, as in building a suffix array: positions are ranked by their first
-eight bytes, then by pairs of ranks at growing offsets, and Spark sorts the pairs
+doubling, as in building a suffix array: positions are ranked by a hash of their
+first bytes, then by pairs of ranks at growing offsets, and Spark sorts the pairs
 each time. Positions whose pair is unique drop out, the rest go on until the
 ranks cover ``length`` bytes.
 
@@ -25,14 +25,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlharbor.llm.staging import staged
+from sqlharbor.llm.staging import discard, staged
 from sqlharbor.llm.words import groups, powers, prefix_hash, span_hash
 
 PIECE = 24
-FIRST_RANK = 8  # bytes that fit a long
+FIRST_RANK = 13  # bytes hashed to begin with; the first pair covers twice as many
 STRETCHES_PER_PART = 1_500_000
 BUCKETS_PER_PART = 8
 SENT_BYTES = 16 << 20
+RANKS_PER_BATCH = 200_000
 SPOT = np.dtype([("mark", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "i4"), ("told", "?")])
 
 
@@ -93,7 +94,8 @@ def send_stretches(length: int, buckets: int):
             ids = b.column(0).to_numpy()
             sizes = pc.binary_length(b.column(1)).to_pylist()
             for part in groups(sizes):
-                marks, text, starts, counts = stretches(b.column(1).slice(part.start, part.stop - part.start).to_pylist(), length)
+                texts = b.column(1).slice(part.start, part.stop - part.start).to_pylist()
+                marks, text, starts, counts = stretches(texts, length)
                 if len(marks):
                     found.append((marks, ids[part][text], starts, counts))
                 held += sum(sizes[part])
@@ -189,39 +191,63 @@ def describe(length: int):
 
 
 def positions(length: int):
-    """A batch function: every position of the open stretches with its first eight bytes as rank."""
+    """A batch function: every position of the open stretches with its first pair of ranks."""
+    def batch(found: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        sizes = np.array([len(ranks) - FIRST_RANK for _, _, ranks in found])
+        before = np.cumsum(sizes) - sizes
+        starts = np.array([a for _, a, _ in found])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat([doc for doc, _, _ in found], sizes)),
+             pa.array(np.arange(sizes.sum()) + np.repeat(starts - before, sizes)),
+             pa.array(np.concatenate([r[:-FIRST_RANK] for _, _, r in found])),
+             pa.array(np.concatenate([r[FIRST_RANK:] for _, _, r in found]))],
+            ["doc", "pos", "rank", "next"])
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for b in batches:
             for doc, spots, at, pieces in zip(b.column(0).to_pylist(), b.column(1),
-                                              b.column(2).to_pylist(), b.column(3).to_pylist()):
+                                              b.column(2).to_pylist(), b.column(3)):
                 start, n = (s.to_numpy() for s in spots.values.flatten())
-                for a, z in zip(*merged(start, start + n + length - 1)):
-                    i = int(np.searchsorted(at, a, side="right")) - 1
-                    data = np.frombuffer(pieces[i], np.uint8)[a - at[i]:z - at[i]]
-                    ranks = np.lib.stride_tricks.sliding_window_view(data, FIRST_RANK)
-                    ranks = np.ascontiguousarray(ranks).view(">i8")[:, 0].astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(ranks), doc)), pa.array(np.arange(a, a + len(ranks))),
-                         pa.array(ranks)], ["doc", "pos", "rank"])
+                firsts, lasts = merged(start, start + n + length - 1)
+                for a, z, i in zip(firsts.tolist(), lasts.tolist(),
+                                   (np.searchsorted(at, firsts, side="right") - 1).tolist()):
+                    data = np.frombuffer(pieces[i].as_buffer(), np.uint8)[a - at[i]:z - at[i]]
+                    first = np.arange(len(data) - FIRST_RANK + 1)
+                    ranks = span_hash(prefix_hash(data), first, first + FIRST_RANK)
+                    found.append((doc, a, ranks.view(np.int64)))
+                    held += len(ranks)
+                    if held > RANKS_PER_BATCH:
+                        yield batch(found)
+                        found, held = [], 0
+        if found:
+            yield batch(found)
 
     return apply
 
 
-def double_ranks(ranks: DataFrame, length: int) -> DataFrame:
-    """Ranks over ``length`` bytes of all positions (``doc``, ``pos``) that share theirs."""
-    covered = FIRST_RANK
-    while covered < length:
-        step = min(covered, length - covered)
-        later = ranks.select("doc", (F.col("pos") - step).alias("pos"), F.col("rank").alias("next"))
-        pairs = staged(ranks.join(later, ["doc", "pos"]), "rank-pairs")
+def double_ranks(pairs: DataFrame, length: int) -> DataFrame:
+    """Ranks over ``length`` bytes of all positions that share theirs.
+
+    ``pairs`` has ``doc``, ``pos`` and two ranks, of the bytes from there on and of those
+    that follow. A round's tables go once the next round's are written.
+    """
+    covered = 2 * FIRST_RANK
+    while True:
         shared = pairs.groupBy("rank", "next").agg(F.count("*").alias("n")).where("n > 1")
         # Ids rise along the sort order, so they are ranks; gaps between them don't matter.
         named = staged(shared.orderBy("rank", "next").select(
             "rank", "next", F.monotonically_increasing_id().alias("pair")), "ranks")
         ranks = staged(pairs.join(named, ["rank", "next"]).select(
             "doc", "pos", F.col("pair").alias("rank")), "ranked")
+        discard(pairs, named)
+        if covered >= length:
+            return ranks
+        step = min(covered, length - covered)
+        later = ranks.select("doc", (F.col("pos") - step).alias("pos"), F.col("rank").alias("next"))
+        pairs = staged(ranks.join(later, ["doc", "pos"]), "rank-pairs")
+        discard(ranks)
         covered += step
-    return ranks
 
 
 def repeated_spans(source: DataFrame, length: int) -> DataFrame:
@@ -249,7 +275,7 @@ def repeated_spans(source: DataFrame, length: int) -> DataFrame:
         F.collect_list(F.struct("start", "n")).alias("spots"))
     ranks = double_ranks(staged(
         undecided.join(found.select("doc", "at", "bytes"), "doc").mapInArrow(
-            positions(length), "doc long, pos long, rank long"), "positions"), length)
+            positions(length), "doc long, pos long, rank long, next long"), "positions"), length)
     first = ranks.groupBy("rank").agg(F.min("doc").alias("first_doc"))
     later = ranks.join(first, "rank").where("doc > first_doc").select(
         "doc", F.col("pos").cast("int").alias("start"), F.lit(1).alias("n"))

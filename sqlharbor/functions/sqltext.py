@@ -34,7 +34,8 @@ def normalized_sql(text: str | Column) -> Column:
     semicolons are removed.
     """
     t = F.col(text) if isinstance(text, str) else text
-    t = F.regexp_replace(t, _LINE_COMMENT, "")
+    # Matched together, so that -- inside a literal stays and a quote inside a comment goes.
+    t = F.regexp_replace(t, f"({_STRING_LITERAL})|{_LINE_COMMENT}", "$1")
     t = F.regexp_replace(t, _STRING_LITERAL, "?")
     t = F.regexp_replace(t, _NUMBER, "?")
     t = F.regexp_replace(t, r"\s+", " ")

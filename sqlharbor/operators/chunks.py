@@ -44,10 +44,14 @@ def chunk_rows(col: str = "data_array") -> F.Column:
 
 
 def chunk_meta(chunks: DataFrame) -> DataFrame:
-    """Latest chunks without their payload: keys, pointers and row counts."""
-    return (latest_chunks(chunks)
-            .select("statement_id", "chunk_index", "row_offset", "row_count",
-                    "next_chunk_index", chunk_rows().alias("rows")))
+    """Latest chunks without their payload: keys, pointers and row counts.
+
+    Rows are counted before the shuffle, so payloads never take part in it.
+    """
+    kept = ("row_offset", "row_count", "next_chunk_index", "rows")
+    latest = chunks.withColumn("rows", chunk_rows()).groupBy(*CHUNK_KEY).agg(
+        F.max_by(F.struct(*kept), "fetched_at").alias("_latest"))
+    return latest.select(*CHUNK_KEY, *[F.col(f"_latest.{c}").alias(c) for c in kept])
 
 
 def with_row_base(meta: DataFrame) -> DataFrame:
@@ -98,9 +102,9 @@ def chunk_chain_validation(chunks: DataFrame) -> DataFrame:
 
 
 
-def _with_target_present(meta: DataFrame, pointer: str) -> DataFrame:
-    """Add ``target_present``: whether ``pointer`` names a stored chunk."""
-    present = meta.select(F.col("statement_id").alias("_sid"),
+def _with_target_present(meta: DataFrame, pointer: str, stored: DataFrame) -> DataFrame:
+    """Add ``target_present``: whether ``pointer`` names a chunk in ``stored``."""
+    present = stored.select(F.col("statement_id").alias("_sid"),
                           F.col("chunk_index").alias("_target"), F.lit(True).alias("_tp"))
     return (meta.join(present, (F.col("statement_id") == F.col("_sid"))
                       & (F.col(pointer) == F.col("_target")), "left")
@@ -108,8 +112,7 @@ def _with_target_present(meta: DataFrame, pointer: str) -> DataFrame:
             .drop("_sid", "_target", "_tp"))
 
 
-def walk_segments(spark: SparkSession, meta: DataFrame, starts: DataFrame, adds: Column,
-                  moves: Column, max_hops: int = 1_000_000) -> DataFrame:
+def walk_segments(meta: DataFrame, starts: DataFrame, adds: Column, moves: Column) -> DataFrame:
     """Follow chunk pointers from a start chunk per statement, without revisits.
 
     ``meta``: latest chunk metadata with ``rows`` and ``row_base``.
@@ -120,71 +123,66 @@ def walk_segments(spark: SparkSession, meta: DataFrame, starts: DataFrame, adds:
     A chunk whose move is to ``chunk_index + 1`` (stored) and which adds is
     *regular*; runs of regular chunks are contiguous, so a walk crosses a
     whole run in one step: from a start ``s`` it reaches the first irregular
-    chunk ``e >= s``. Only irregular hops cost an iteration, and each
-    iteration touches only the statements still walking.
+    chunk ``e >= s``, or stops before the first chunk it has seen already.
+    Only irregular hops cost an iteration, and each iteration looks up one
+    stored run per statement still walking.
 
     Returns (statement_id, reached, reached_rows, end_reason) with end_reason
     ``last`` (no move), ``missing`` (move to an absent chunk) or ``cycle``.
     """
-    staged = _with_target_present(meta.withColumn("_move", moves).withColumn("_adds", adds),
-                                  "_move")
-    regular = (F.col("_adds") & F.col("target_present")
-               & (F.col("_move") == F.col("chunk_index") + F.lit(1)))
-    irregular = (staged.where(~regular)
-                 .select("statement_id", F.col("chunk_index").alias("e"),
-                         F.col("row_base").alias("e_base"), F.col("rows").alias("e_rows"),
-                         F.col("_adds").alias("e_adds"), F.col("_move").alias("e_move"),
-                         F.col("target_present").alias("e_target_present")))
-    bases = staged.select("statement_id", F.col("chunk_index").alias("s"),
-                          F.col("row_base").alias("s_base"))
-    seg_type = "array<struct<s:int,e:int>>"
+    moved = _with_target_present(meta.withColumn("_move", moves).withColumn("_adds", adds),
+                                 "_move", meta)
+    regular = F.coalesce(F.col("_adds") & F.col("target_present")
+                         & (F.col("_move") == F.col("chunk_index") + F.lit(1)), F.lit(False))
+    marked = (moved.withColumn("_ends", F.when(regular, 0).otherwise(1).cast("long"))
+              .withColumn("_bucket", F.floor(F.col("chunk_index") / F.lit(CHUNK_BUCKET))))
+    # A chunk and the end of its run have as many run ends before them.
+    numbered = exclusive_running_sum(marked, ["statement_id"], ["chunk_index"], "_ends",
+                                     "_bucket", "run").checkpoint(eager=True)
+    ends = numbered.where(F.col("_ends") == 1).select(
+        "statement_id", "run", F.col("chunk_index").alias("e"),
+        (F.col("row_base") + F.when(F.col("_adds"), F.col("rows")).otherwise(0)).alias("e_top"),
+        F.col("_move").alias("target"), "target_present")
+    runs = (numbered.select("statement_id", "run", F.col("chunk_index").alias("s"),
+                            F.col("row_base").alias("s_base"))
+            .join(ends, ["statement_id", "run"]).drop("run").checkpoint(eager=True))
     active = starts.select("statement_id", F.col("start").cast("int").alias("s"),
                            F.lit(0).cast("long").alias("reached"),
                            F.lit(0).cast("long").alias("reached_rows"),
-                           F.array().cast(seg_type).alias("visited"))
-    finished = []
-    for _ in range(max_hops):
-        step = (active.join(bases, ["statement_id", "s"])
-                .join(irregular, "statement_id")
-                .where(F.col("e") >= F.col("s"))
-                .groupBy("statement_id", "s", "reached", "reached_rows", "visited", "s_base")
-                .agg(F.min_by(F.struct("e", "e_base", "e_rows", "e_adds", "e_move",
-                                       "e_target_present"), "e").alias("x"))
-                .select("statement_id", "s", "reached", "reached_rows", "visited", "s_base",
-                        "x.*"))
-        seg_rows = (F.col("e_base") - F.col("s_base")
-                    + F.when(F.col("e_adds"), F.col("e_rows")).otherwise(F.lit(0)))
-        visited = F.array_append(F.col("visited"), F.struct(F.col("s"), F.col("e")))
-        step = step.select(
-            "statement_id",
-            (F.col("reached") + F.col("e") - F.col("s") + F.lit(1)).alias("reached"),
-            (F.col("reached_rows") + seg_rows).alias("reached_rows"),
-            visited.alias("visited"),
-            F.col("e_move").alias("target"), F.col("e_target_present").alias("target_present"))
-        revisit = F.exists(F.col("visited"), lambda v: (F.col("target") >= v["s"])
-                           & (F.col("target") <= v["e"]))
-        reason = (F.when(F.col("target").isNull(), F.lit("last"))
+                           F.array().cast("array<struct<s:int,base:bigint,e:int>>").alias("visited"))
+    result = None
+    while True:
+        step = active.join(runs, ["statement_id", "s"])
+        seen = F.array_min(F.filter("visited", lambda v: (v["s"] > F.col("s"))
+                                    & (v["s"] <= F.col("e"))))
+        step = step.withColumn("seen", seen)
+        revisit = F.exists("visited", lambda v: F.col("target").between(v["s"], v["e"]))
+        reason = (F.when(F.col("seen").isNotNull(), F.lit("cycle"))
+                  .when(F.col("target").isNull(), F.lit("last"))
                   .when(~F.col("target_present"), F.lit("missing"))
                   .when(revisit, F.lit("cycle")))
-        step = step.withColumn("end_reason", reason).checkpoint(eager=True)
-        finished.append(step.where(F.col("end_reason").isNotNull())
-                        .select("statement_id", "reached", "reached_rows", "end_reason"))
-        active = (step.where(F.col("end_reason").isNull())
-                  .select("statement_id", F.col("target").alias("s"), "reached",
-                          "reached_rows", "visited"))
+        step = step.withColumn("visited", F.array_append("visited", F.struct(
+            F.col("s"), F.col("s_base").alias("base"), F.col("e"))))
+        step = step.select(
+            "statement_id", "target", "visited", reason.alias("end_reason"),
+            (F.col("reached") + F.coalesce(F.col("seen.s"), F.col("e") + 1) - F.col("s"))
+            .alias("reached"),
+            (F.col("reached_rows") + F.coalesce(F.col("seen.base"), F.col("e_top"))
+             - F.col("s_base")).alias("reached_rows")).checkpoint(eager=True)
+        done = step.where(F.col("end_reason").isNotNull()).select(
+            "statement_id", "reached", "reached_rows", "end_reason")
+        result = done if result is None else result.unionByName(done)
+        active = step.where(F.col("end_reason").isNull()).select(
+            "statement_id", F.col("target").alias("s"), "reached", "reached_rows", "visited")
         if active.isEmpty():
-            break
-    result = finished[0]
-    for part in finished[1:]:
-        result = result.unionByName(part)
-    return result
+            return result
 
 
 def chunk_chain_walk(spark: SparkSession, chunks: DataFrame) -> DataFrame:
     """Follow next-chunk links from chunk 0 of each statement; report the reach."""
     meta = with_row_base(chunk_meta(chunks)).checkpoint(eager=True)
     starts = meta.where(F.col("chunk_index") == 0).select("statement_id", F.lit(0).alias("start"))
-    walked = walk_segments(spark, meta, starts, F.lit(True), F.col("next_chunk_index"))
+    walked = walk_segments(meta, starts, F.lit(True), F.col("next_chunk_index"))
     stored = meta.groupBy("statement_id").agg(F.count(F.lit(1)).alias("n_chunks"))
     return (walked.join(stored, "statement_id")
             .select("statement_id", F.col("reached").cast("long"),
@@ -204,10 +202,10 @@ def truncated_paging_audit(spark: SparkSession, chunks: DataFrame) -> DataFrame:
     first = meta.where(F.col("chunk_index") == 0)
     full = meta.groupBy("statement_id").agg(F.sum("rows").cast("long").alias("full_rows"))
     keeps = F.col("next_chunk_index").isNotNull() & (F.col("rows") > F.lit(0))
-    first_t = _with_target_present(first, "next_chunk_index")
+    first_t = _with_target_present(first, "next_chunk_index", meta)
     starts = (first_t.where(F.col("target_present"))
               .select("statement_id", F.col("next_chunk_index").alias("start")))
-    walked = walk_segments(spark, meta, starts, keeps,
+    walked = walk_segments(meta, starts, keeps,
                            F.when(keeps, F.col("next_chunk_index")))
     return (first.select("statement_id", F.col("rows").alias("first_rows"))
             .join(walked.select("statement_id", "reached_rows"), "statement_id", "left")

@@ -50,6 +50,11 @@ def positioned_manifest(manifests: DataFrame) -> DataFrame:
     return manifests.where(F.col("position").isNotNull())
 
 
+def one_per_position(manifests: DataFrame) -> DataFrame:
+    """One manifest row per column position; repeated or competing rows name the same cells."""
+    return positioned_manifest(manifests).dropDuplicates(["statement_id", "position"])
+
+
 def chunk_has_bad_cell(data: Column, cols: Column) -> Column:
     """True when some cell of the chunk cannot be decoded by its column type."""
     return F.coalesce(F.exists(F.coalesce(data, F.array().cast("array<array<string>>")),
@@ -187,12 +192,12 @@ def row_shape_report(chunks: DataFrame, manifests: DataFrame) -> DataFrame:
 
 
 def result_column_profile(chunks: DataFrame, manifests: DataFrame) -> DataFrame:
-    """Per positioned column: missing, NULL, empty and filled cells, lengths, distincts."""
-    cells = positioned_cells(chunks, manifests)
+    """Per positioned manifest row: missing, NULL, empty and filled cells, lengths, distincts."""
+    cells = positioned_cells(chunks, one_per_position(manifests))
     missing = F.col("position") >= F.col("n_cells")
     filled = ~missing & F.col("cell").isNotNull() & (F.col("cell") != F.lit(""))
     length = F.when(filled, F.char_length("cell"))
-    key = ["statement_id", "position", "name", "type_name"]
+    key = ["statement_id", "position"]
     agg = cells.groupBy(*key).agg(
         F.sum(F.when(missing, 1).otherwise(0)).cast("long").alias("missing"),
         F.sum(F.when(~missing & F.col("cell").isNull(), 1).otherwise(0)).cast("long")
@@ -208,7 +213,7 @@ def result_column_profile(chunks: DataFrame, manifests: DataFrame) -> DataFrame:
                       .dropDuplicates([*key, "cell"])
                       .groupBy(*key).agg(F.count(F.lit(1)).cast("long").alias("distinct_filled")))
     # Columns with no rows at all still get a profile row.
-    columns = positioned_manifest(manifests).select(*key)
+    columns = positioned_manifest(manifests).select(*key, "name", "type_name")
     out = (columns.join(agg, key, "left").join(distinct_texts, key, "left"))
     zero = F.lit(0).cast("long")
     return out.select("statement_id", F.col("position").cast("int"), "name", "type_name",
@@ -221,14 +226,14 @@ def result_column_profile(chunks: DataFrame, manifests: DataFrame) -> DataFrame:
 
 def approx_column_cardinality(chunks: DataFrame, manifests: DataFrame,
                               rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct filled texts per positioned column (HyperLogLog++)."""
-    cells = positioned_cells(chunks, manifests)
+    """Estimated distinct filled texts per positioned manifest row (HyperLogLog++)."""
+    cells = positioned_cells(chunks, one_per_position(manifests))
     filled = F.col("cell").isNotNull() & (F.col("cell") != F.lit(""))
-    key = ["statement_id", "position", "name"]
+    key = ["statement_id", "position"]
     est = cells.groupBy(*key).agg(
         F.approx_count_distinct(F.when(filled, F.col("cell")), rsd).cast("long")
         .alias("approx_distinct"))
-    columns = positioned_manifest(manifests).select(*key).distinct()
+    columns = positioned_manifest(manifests).select(*key, "name")
     return (columns.join(est, key, "left")
             .select("statement_id", F.col("position").cast("int"), "name",
                     F.coalesce("approx_distinct", F.lit(0)).cast("long")

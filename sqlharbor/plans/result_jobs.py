@@ -101,14 +101,17 @@ def approx_column_cardinality(spark, table_dir):
 
 def decimal_exact_decode(spark, table_dir):
     """DECIMAL cells decoded exactly at their declared precision and scale."""
-    cells = decode.positioned_cells(_chunks(spark, table_dir), _manifests(spark, table_dir))
+    declared = _manifests(spark, table_dir).where(
+        (F.col("type_name") == F.lit("DECIMAL")) & F.col("type_precision").isNotNull()
+        & F.col("type_scale").isNotNull())
+    cells = decode.positioned_cells(_chunks(spark, table_dir), decode.one_per_position(declared))
     return render.decimal_exact_decode(cells)
 
 
 def _json_cells(spark: SparkSession, table_dir: str) -> DataFrame:
-    cells = decode.positioned_cells(_chunks(spark, table_dir), _manifests(spark, table_dir))
-    nested = cells.where(F.col("type_name").isin(*JSON_TYPES) & F.col("cell").isNotNull()
-                         & (F.col("cell") != F.lit("")))
+    columns = _manifests(spark, table_dir).where(F.col("type_name").isin(*JSON_TYPES))
+    cells = decode.positioned_cells(_chunks(spark, table_dir), decode.one_per_position(columns))
+    nested = cells.where(F.col("cell").isNotNull() & (F.col("cell") != F.lit("")))
     return nested.withColumn("info", json_cell_info(F.col("cell")))
 
 
@@ -213,6 +216,8 @@ def result_csv_export(spark, table_dir, out_path: str | None = None):
     """Every decoded result written as CSV with a header; one folder per statement."""
     from sqlharbor.plans.exports import export_results_csv
     rows, decoded_manifests, _ = _decoded(spark, table_dir)
+    fetched = _chunks(spark, table_dir).select("statement_id").distinct()
+    decoded_manifests = decoded_manifests.join(fetched, "statement_id", "left_semi")
     out_path = out_path or scratch_root(spark, "csv-export")
     return export_results_csv(spark, rows, decoded_manifests, _duplicate_free(decoded_manifests),
                               out_path)

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 
 from sqlharbor.plans import result_jobs
-from sqlharbor.operators import decode
 from sqlharbor.sources.tables import read_table
 
 PLAIN = re.compile(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$")
@@ -36,11 +35,21 @@ def test_decimal_cells_match_python_decimal(spark, data_root, folder):
     table_dir = f"{data_root}/{folder}"
     got = Counter((r.statement_id, r.chunk_index, r.row_index, r.position, r.value, r.fits)
                   for r in result_jobs.decimal_exact_decode(spark, table_dir).collect())
-    cells = decode.positioned_cells(read_table(spark, table_dir, "result_chunks"),
-                                    read_table(spark, table_dir, "result_manifests"))
-    raw = cells.where("type_name = 'DECIMAL' AND type_precision IS NOT NULL "
-                      "AND type_scale IS NOT NULL").collect()
-    want = Counter((c.statement_id, c.chunk_index, c.row_index, c.position,
-                    *_expected(c.cell, c.type_precision, c.type_scale)) for c in raw)
+    chunks = {}
+    for r in sorted(read_table(spark, table_dir, "result_chunks").collect(),
+                    key=lambda r: r.fetched_at):
+        chunks[r.statement_id, r.chunk_index] = r.data_array or []
+    columns = {(m.statement_id, m.position): (m.type_precision, m.type_scale)
+               for m in read_table(spark, table_dir, "result_manifests").collect()
+               if m.type_name == "DECIMAL" and None not in (m.position, m.type_precision,
+                                                            m.type_scale)}
+    by_statement = defaultdict(list)
+    for (statement, position), declared in columns.items():
+        by_statement[statement].append((position, declared))
+    want = Counter(
+        (statement, chunk, i, position,
+         *_expected(row[position] if row and position < len(row) else None, *declared))
+        for (statement, chunk), rows in chunks.items() for i, row in enumerate(rows)
+        for position, declared in by_statement[statement])
     assert sum(want.values()) > 0
     assert got == want

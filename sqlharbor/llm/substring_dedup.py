@@ -190,38 +190,54 @@ def describe(length: int):
     return apply
 
 
+def offsets(length: int) -> list[int]:
+    """How far apart the two ranks of a pair lie in each round after the first."""
+    covered, steps = 2 * FIRST_RANK, []
+    while covered < length:
+        steps.append(min(covered, length - covered))
+        covered += steps[-1]
+    return steps
+
+
 def positions(length: int):
-    """A batch function: every position of the open stretches with its first pair of ranks."""
-    def batch(found: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-        sizes = np.array([len(ranks) - FIRST_RANK for _, _, ranks in found])
-        before = np.cumsum(sizes) - sizes
-        starts = np.array([a for _, a, _ in found])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat([doc for doc, _, _ in found], sizes)),
-             pa.array(np.arange(sizes.sum()) + np.repeat(starts - before, sizes)),
-             pa.array(np.concatenate([r[:-FIRST_RANK] for _, _, r in found])),
-             pa.array(np.concatenate([r[FIRST_RANK:] for _, _, r in found]))],
-            ["doc", "pos", "rank", "next"])
+    """A batch function: the first pair of ranks of every position that a later round looks up.
+
+    These are the starts of the open strings and what lies at the rounds' offsets from them.
+    """
+    steps = offsets(length)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, held = [], 0
         for b in batches:
-            for doc, spots, at, pieces in zip(b.column(0).to_pylist(), b.column(1),
-                                              b.column(2).to_pylist(), b.column(3)):
-                start, n = (s.to_numpy() for s in spots.values.flatten())
-                firsts, lasts = merged(start, start + n + length - 1)
-                for a, z, i in zip(firsts.tolist(), lasts.tolist(),
-                                   (np.searchsorted(at, firsts, side="right") - 1).tolist()):
-                    data = np.frombuffer(pieces[i].as_buffer(), np.uint8)[a - at[i]:z - at[i]]
-                    first = np.arange(len(data) - FIRST_RANK + 1)
-                    ranks = span_hash(prefix_hash(data), first, first + FIRST_RANK)
-                    found.append((doc, a, ranks.view(np.int64)))
-                    held += len(ranks)
-                    if held > RANKS_PER_BATCH:
-                        yield batch(found)
-                        found, held = [], 0
-        if found:
-            yield batch(found)
+            held = np.append(0, np.cumsum(pc.binary_length(b.column(3).flatten()).to_numpy()))
+            last = np.cumsum(pc.list_value_length(b.column(3)).to_numpy())
+            for part in groups(np.diff(held[last], prepend=0).tolist()):
+                rows = b.slice(part.start, part.stop - part.start)
+                spots, at, pieces = (rows.column(i).flatten() for i in (1, 2, 3))
+                start, n = (s.to_numpy().astype(np.int64) for s in spots.flatten())
+                at = at.to_numpy().astype(np.int64)
+                spot_row, piece_row = (np.repeat(np.arange(len(rows)), pc.list_value_length(
+                    rows.column(i)).to_numpy()) for i in (1, 2))
+                piece = np.searchsorted(piece_row << 32 | at, spot_row << 32 | start, side="right") - 1
+                sizes = pc.binary_length(pieces).to_numpy().astype(np.int64)
+                before = np.cumsum(sizes) - sizes
+                first = before[piece] + start - at[piece]
+                depth = np.zeros(sizes.sum() + 1, np.int64)
+                np.add.at(depth, first, 1)
+                np.add.at(depth, first + n, -1)
+                wanted = np.cumsum(depth) > 0
+                for step in reversed(steps):
+                    wanted[step:] |= wanted[:-step].copy()
+                where = np.flatnonzero(wanted)
+                prefix = prefix_hash(np.frombuffer(b"".join(pieces.to_pylist()), np.uint8))
+                piece = np.searchsorted(before, where, side="right") - 1
+                ranks = [span_hash(prefix, where + i, where + i + FIRST_RANK).view(np.int64)
+                         for i in (0, FIRST_RANK)]
+                out = pa.RecordBatch.from_arrays(
+                    [rows.column(0).take(pa.array(piece_row[piece])),
+                     pa.array(where - before[piece] + at[piece]), *map(pa.array, ranks)],
+                    ["doc", "pos", "rank", "next"])
+                for i in range(0, len(where), RANKS_PER_BATCH):
+                    yield out.slice(i, RANKS_PER_BATCH)
 
     return apply
 
@@ -232,8 +248,8 @@ def double_ranks(pairs: DataFrame, length: int) -> DataFrame:
     ``pairs`` has ``doc``, ``pos`` and two ranks, of the bytes from there on and of those
     that follow. A round's tables go once the next round's are written.
     """
-    covered = 2 * FIRST_RANK
-    while True:
+    steps = offsets(length)
+    for step in [*steps, None]:
         shared = pairs.groupBy("rank", "next").agg(F.count("*").alias("n")).where("n > 1")
         # Ids rise along the sort order, so they are ranks; gaps between them don't matter.
         named = staged(shared.orderBy("rank", "next").select(
@@ -241,13 +257,12 @@ def double_ranks(pairs: DataFrame, length: int) -> DataFrame:
         ranks = staged(pairs.join(named, ["rank", "next"]).select(
             "doc", "pos", F.col("pair").alias("rank")), "ranked")
         discard(pairs, named)
-        if covered >= length:
-            return ranks
-        step = min(covered, length - covered)
-        later = ranks.select("doc", (F.col("pos") - step).alias("pos"), F.col("rank").alias("next"))
-        pairs = staged(ranks.join(later, ["doc", "pos"]), "rank-pairs")
-        discard(ranks)
-        covered += step
+        if step:
+            later = ranks.select("doc", (F.col("pos") - step).alias("pos"),
+                                 F.col("rank").alias("next"))
+            pairs = staged(ranks.join(later, ["doc", "pos"]), "rank-pairs")
+            discard(ranks)
+    return ranks
 
 
 def repeated_spans(source: DataFrame, length: int) -> DataFrame:

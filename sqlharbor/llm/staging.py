@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sqlharbor.session import scratch_root
 
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -15,11 +17,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the shared folder and return the stored table.
 
     Cuts the lineage: a lost executor costs the running stage only, and a
-    table read several times is computed once.
+    table read several times is computed once. The shuffle files behind it go
+    as soon as it is written.
     """
     spark: SparkSession = df.sparkSession
     path = scratch_root(spark, purpose)
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
     stored = spark.read.schema(df.schema).parquet(path)
     _folders[stored] = path
     return stored

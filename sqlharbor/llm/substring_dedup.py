@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sqlharbor.llm.staging import discard, staged
-from sqlharbor.llm.words import groups, powers, prefix_hash, span_hash
+from sqlharbor.llm.words import BASE, groups, powers, prefix_hash, scramble, span_hash
 
 PIECE = 24
 FIRST_RANK = 13  # bytes hashed to begin with; the first pair covers twice as many
@@ -242,26 +242,40 @@ def positions(length: int):
     return apply
 
 
+def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give equal pairs of ranks one new rank and drop pairs that stand alone.
+
+    Rows come sorted by pair. Those at either end of a batch stay, since their
+    equals may be in a neighbouring one; a lone position does no harm later.
+    """
+    for b in batches:
+        if len(b):
+            rank, following = (b.column(i).to_numpy().view(np.uint64) for i in (2, 3))
+            same = (rank[1:] == rank[:-1]) & (following[1:] == following[:-1])
+            kept = np.flatnonzero(np.append(same, True) | np.append(True, same))
+            new = scramble(rank[kept] * np.uint64(BASE) + following[kept])
+            doc, pos = (b.column(i).take(pa.array(kept)) for i in (0, 1))
+            yield pa.RecordBatch.from_arrays([doc, pos, pa.array(new.view(np.int64))],
+                                             ["doc", "pos", "rank"])
+
+
 def double_ranks(pairs: DataFrame, length: int) -> DataFrame:
-    """Ranks over ``length`` bytes of all positions that share theirs.
+    """Ranks over ``length`` bytes of all positions that share theirs, and of few others.
 
     ``pairs`` has ``doc``, ``pos`` and two ranks, of the bytes from there on and of those
-    that follow. A round's tables go once the next round's are written.
+    that follow. The sort includes the position, so a pair that very many positions
+    share is split over tasks. A round's table goes once the next round's is written.
     """
-    steps = offsets(length)
-    for step in [*steps, None]:
-        shared = pairs.groupBy("rank", "next").agg(F.count("*").alias("n")).where("n > 1")
-        # Ids rise along the sort order, so they are ranks; gaps between them don't matter.
-        named = staged(shared.orderBy("rank", "next").select(
-            "rank", "next", F.monotonically_increasing_id().alias("pair")), "ranks")
-        ranks = staged(pairs.join(named, ["rank", "next"]).select(
-            "doc", "pos", F.col("pair").alias("rank")), "ranked")
-        discard(pairs, named)
+    ranks = None
+    for step in [*offsets(length), None]:
+        earlier, ranks = ranks, staged(pairs.orderBy("rank", "next", "doc", "pos").mapInArrow(
+            rerank, "doc long, pos long, rank long"), "ranks")
+        if earlier:
+            discard(earlier)
         if step:
             later = ranks.select("doc", (F.col("pos") - step).alias("pos"),
                                  F.col("rank").alias("next"))
-            pairs = staged(ranks.join(later, ["doc", "pos"]), "rank-pairs")
-            discard(ranks)
+            pairs = ranks.join(later, ["doc", "pos"]).select("doc", "pos", "rank", "next")
     return ranks
 
 
@@ -278,19 +292,21 @@ def repeated_spans(source: DataFrame, length: int) -> DataFrame:
     found = staged(source.join(by_doc, "doc").select("doc", "data", "spots").mapInArrow(
         describe(length), "doc long, start array<int>, n array<int>, mark array<long>, "
         "hash array<long>, at array<int>, bytes array<binary>"), "repeated-text")
+    discard(spots)
     each = found.select("doc", F.explode(F.arrays_zip("start", "n", "mark", "hash")).alias("s")
                         ).select("doc", "s.*")
     contents = staged(each.groupBy("hash", "mark").agg(F.min("doc").alias("first_doc")), "contents")
     crowded = contents.groupBy("mark").agg(F.count("*").alias("variants")).where("variants > 1")
-    contents = contents.join(crowded, "mark", "left").select(
+    firsts = contents.join(crowded, "mark", "left").select(
         "hash", "first_doc", F.col("variants").isNotNull().alias("open"))
-    judged = staged(each.join(contents, "hash").where("doc > first_doc or open").select(
+    judged = staged(each.join(firsts, "hash").where("doc > first_doc or open").select(
         "doc", "start", "n", (F.col("doc") > F.col("first_doc")).alias("repeated")), "judged")
+    discard(contents)
     undecided = judged.where("not repeated").groupBy("doc").agg(
         F.collect_list(F.struct("start", "n")).alias("spots"))
-    ranks = double_ranks(staged(
-        undecided.join(found.select("doc", "at", "bytes"), "doc").mapInArrow(
-            positions(length), "doc long, pos long, rank long, next long"), "positions"), length)
+    ranks = double_ranks(undecided.join(found.select("doc", "at", "bytes"), "doc").mapInArrow(
+        positions(length), "doc long, pos long, rank long, next long"), length)
+    discard(found)
     first = ranks.groupBy("rank").agg(F.min("doc").alias("first_doc"))
     later = ranks.join(first, "rank").where("doc > first_doc").select(
         "doc", F.col("pos").cast("int").alias("start"), F.lit(1).alias("n"))

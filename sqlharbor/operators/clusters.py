@@ -9,7 +9,7 @@ cluster is spread over as many tasks as it has hours of events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sqlharbor.operators.ordering import (exclusive_running_sum, next_row, previous_row,
@@ -86,38 +86,20 @@ def cluster_restart_loops(events: DataFrame, window_seconds: int = LOOP_WINDOW_S
                           min_errors: int = LOOP_MIN_ERRORS) -> DataFrame:
     """Error starts followed by at least ``min_errors`` error starts within the window.
 
-    Counting without pairing: error starts are numbered in time order, and a
-    probe at ``e + window`` is placed among them; the running count of error
-    starts before the probe, minus the number of e, is the count in
-    ``[e, e + window]``. Both counts are distributed running sums.
+    Time is cut into stretches as long as the window, so the errors after a
+    start lie in its own stretch or the next. Each start is placed in its own
+    and the one before, and counted within one stretch of one cluster.
     """
-    errors = (cluster_state_intervals(events).where(F.col("state") == F.lit("ERROR"))
-              .select("cluster_id", F.col("start_ts").alias("ts")))
-    probes = errors.select("cluster_id", F.col("ts").alias("loop_start"),
-                           (F.col("ts") + F.expr(f"INTERVAL {window_seconds} SECONDS"))
-                           .alias("ts"))
-    marks = (errors.select("cluster_id", "ts", F.lit(0).alias("kind"),
-                           F.lit(None).cast("timestamp_ntz").alias("loop_start"))
-             .unionByName(probes.select("cluster_id", "ts", F.lit(1).alias("kind"),
-                                        "loop_start"))
-             .withColumn("is_error", F.when(F.col("kind") == 0, 1).otherwise(0))
-             .withColumn("_hour", time_bucket("ts", 3600)))
-    # kind orders an error start before a probe at the same time, so the probe
-    # counts it (the window is closed).
-    counted = exclusive_running_sum(marks, ["cluster_id"], ["ts", "kind"], "is_error", "_hour",
-                                    "before")
-    numbered = counted.where(F.col("kind") == 0).select("cluster_id", F.col("ts").alias("e"),
-                                                        F.col("before").alias("idx"))
-    reach = counted.where(F.col("kind") == 1).select("cluster_id", "loop_start",
-                                                     F.col("before").alias("upto"))
-    loops = (reach.join(numbered, (reach["cluster_id"] == numbered["cluster_id"])
-                        & (reach["loop_start"] == numbered["e"]))
-             .select(reach["cluster_id"], "loop_start", (F.col("upto") - F.col("idx"))
-                     .cast("long").alias("errors"), (F.col("upto") - F.lit(1)).alias("last_idx"))
-             .where(F.col("errors") >= F.lit(min_errors)))
-    last = numbered.select("cluster_id", F.col("idx").alias("last_idx"),
-                           F.col("e").alias("last_error"))
-    return loops.join(last, ["cluster_id", "last_idx"]).select(
+    errors = cluster_state_intervals(events).where(F.col("state") == F.lit("ERROR"))
+    own = time_bucket("start_ts", window_seconds)
+    placed = errors.select("cluster_id", F.col("start_ts").alias("loop_start"), own.alias("own"),
+                           F.explode(F.array(own, own - 1)).alias("stretch"))
+    micros = F.unix_micros(F.col("loop_start").cast("timestamp"))
+    ahead = Window.partitionBy("cluster_id", "stretch").orderBy(micros).rangeBetween(
+        0, window_seconds * 1_000_000)
+    counted = placed.withColumns({"errors": F.count(F.lit(1)).over(ahead),
+                                  "last_error": F.max("loop_start").over(ahead)})
+    return counted.where((F.col("own") == F.col("stretch")) & (F.col("errors") >= min_errors)).select(
         "cluster_id", "loop_start", "errors", "last_error")
 
 

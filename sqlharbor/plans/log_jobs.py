@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sqlharbor.operators import clusters, commands, statements
+from sqlharbor.operators import clusters, commands, concurrency, statements
 from sqlharbor.session import scratch_root
 from sqlharbor.sources.tables import read_table
 
@@ -107,6 +108,20 @@ def cluster_restart_loops(spark, table_dir):
     return clusters.cluster_restart_loops(_t(spark, table_dir, "cluster_events"))
 
 
+def cluster_idle_time(spark, table_dir):
+    """Time per cluster and day spent up, and up without any command in progress."""
+    return concurrency.cluster_idle_time(cluster_state_intervals(spark, table_dir),
+                                         _t(spark, table_dir, "command_runs"),
+                                         _t(spark, table_dir, "cluster_specs"))
+
+
+def warehouse_peak_concurrency(spark, table_dir):
+    """The most statements in progress at once per warehouse and day."""
+    return concurrency.warehouse_peak_concurrency(_t(spark, table_dir, "statements"),
+                                                  _t(spark, table_dir, "statement_polls"),
+                                                  _t(spark, table_dir, "warehouses"))
+
+
 def cluster_start_decision(spark, table_dir):
     """Per cluster: start, restart, wait or nothing before sending commands."""
     return clusters.cluster_start_decision(_t(spark, table_dir, "cluster_events"),
@@ -118,6 +133,22 @@ def remote_command_messages(spark, table_dir):
     return commands.remote_command_messages(_t(spark, table_dir, "command_runs"))
 
 
+def command_table_rows(spark, table_dir, out_path: str | None = None):
+    """One row per row of the tables that remote commands returned, with its cells as text.
+
+    Outputs that aren't JSON arrays of rows are held back whole, with their
+    data, in the table ``quarantine`` under ``out_path``.
+    """
+    out_path = out_path or scratch_root(spark, "command-tables")
+    commands.read_table_outputs(_t(spark, table_dir, "command_runs")).write.mode(
+        "overwrite").parquet(os.path.join(out_path, "outputs"))
+    outputs = spark.read.parquet(os.path.join(out_path, "outputs"))
+    outputs.where("rows IS NULL").select("command_id", "data").write.mode("overwrite").parquet(
+        os.path.join(out_path, "quarantine"))
+    return outputs.select("command_id", F.posexplode("rows").alias("row_number", "cells")).select(
+        "command_id", F.col("row_number").cast("long"), "cells")
+
+
 def command_outcome_summary(spark, table_dir):
     """Remote commands per cluster and language."""
     return commands.command_outcome_summary(_t(spark, table_dir, "command_runs"),
@@ -377,3 +408,55 @@ def statement_failure_model(spark, table_dir, model_path: str | None = None):
 def command_latency_quantiles(spark, table_dir):
     """Approximate run-time percentiles of finished remote commands per cluster and language."""
     return commands.command_latency_quantiles(_t(spark, table_dir, "command_runs"))
+
+CLUSTER_RESTART_LOOPS_SQL = f"""
+WITH i AS ({CLUSTER_STATE_INTERVALS_SQL}), e AS (SELECT * FROM i WHERE state = 'ERROR')
+SELECT a.cluster_id, a.start_ts AS loop_start, count(*) AS errors, max(b.start_ts) AS last_error
+FROM e a JOIN e b ON a.cluster_id = b.cluster_id AND b.start_ts >= a.start_ts
+                 AND b.start_ts <= a.start_ts + INTERVAL 1 HOUR
+GROUP BY a.cluster_id, a.start_ts HAVING count(*) >= 3
+"""
+
+# Busy time is measured between neighbouring instants at which anything starts or ends.
+CLUSTER_IDLE_TIME_SQL = f"""
+WITH i AS ({CLUSTER_STATE_INTERVALS_SQL}),
+up AS (SELECT cluster_id, start_ts AS a, end_ts AS z FROM i
+       WHERE state IN ('RUNNING', 'RESIZING') AND end_ts > start_ts),
+busy AS (SELECT cluster_id, submitted_at AS a,
+                coalesce(finished_at, submitted_at + INTERVAL 20 MINUTE) AS z
+         FROM command_runs WHERE finished_at IS NULL OR finished_at > submitted_at),
+days AS (SELECT cluster_id, unnest(generate_series(date_trunc('day', a), z, INTERVAL 1 DAY)) AS t
+         FROM up),
+cuts AS (SELECT cluster_id, a AS t FROM up UNION SELECT cluster_id, z FROM up
+         UNION SELECT cluster_id, a FROM busy UNION SELECT cluster_id, z FROM busy
+         UNION SELECT * FROM days),
+p AS (SELECT cluster_id, t, lead(t) OVER (PARTITION BY cluster_id ORDER BY t) AS n FROM cuts),
+s AS (SELECT p.cluster_id, t, epoch_us(n) - epoch_us(t) AS us,
+             EXISTS (SELECT 1 FROM busy b WHERE b.cluster_id = p.cluster_id AND b.a <= t AND b.z > t)
+             AS busy
+      FROM p JOIN up ON up.cluster_id = p.cluster_id AND up.a <= t AND up.z > t)
+SELECT cluster_id, CAST(t AS DATE) AS day, any_value(cluster_name) AS cluster_name,
+       sum(us) / 1e6 AS up_seconds, coalesce(sum(us) FILTER (WHERE NOT busy), 0) / 1e6 AS idle_seconds
+FROM s LEFT JOIN cluster_specs USING (cluster_id)
+GROUP BY cluster_id, CAST(t AS DATE)
+"""
+
+# The number in progress can only peak where a statement or a day starts.
+WAREHOUSE_PEAK_CONCURRENCY_SQL = f"""
+WITH w AS ({STATEMENT_WAIT_TIMES_SQL}),
+l AS (SELECT statement_id, max(polled_at) AS last_poll FROM statement_polls GROUP BY statement_id),
+s AS (SELECT DISTINCT statement_id, warehouse_id, submitted_at AS a,
+             coalesce(finished, last_poll) AS z
+      FROM statements JOIN w USING (statement_id) JOIN l USING (statement_id)
+      WHERE coalesce(finished, last_poll) > submitted_at),
+t AS (SELECT DISTINCT warehouse_id, a AS t FROM s
+      UNION SELECT warehouse_id, unnest(generate_series(
+        date_trunc('day', a) + INTERVAL 1 DAY, z - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) FROM s),
+c AS (SELECT t.warehouse_id, t, count(*) AS n
+      FROM t JOIN s ON t.warehouse_id IS NOT DISTINCT FROM s.warehouse_id AND s.a <= t AND s.z > t
+      GROUP BY t.warehouse_id, t)
+SELECT c.warehouse_id, CAST(t AS DATE) AS day, max(n) AS peak, arg_min(t, (-n, t)) AS peak_at,
+       any_value(max_clusters) AS max_clusters
+FROM c LEFT JOIN warehouses h ON c.warehouse_id = h.warehouse_id
+GROUP BY c.warehouse_id, CAST(t AS DATE)
+"""

@@ -30,6 +30,9 @@ CASES = [
     (log_jobs.late_arrival_report, log_jobs.LATE_ARRIVAL_REPORT_SQL),
     (log_jobs.cluster_state_intervals, log_jobs.CLUSTER_STATE_INTERVALS_SQL),
     (log_jobs.cluster_daily_uptime, log_jobs.CLUSTER_DAILY_UPTIME_SQL),
+    (log_jobs.cluster_restart_loops, log_jobs.CLUSTER_RESTART_LOOPS_SQL),
+    (log_jobs.cluster_idle_time, log_jobs.CLUSTER_IDLE_TIME_SQL),
+    (log_jobs.warehouse_peak_concurrency, log_jobs.WAREHOUSE_PEAK_CONCURRENCY_SQL),
     (log_jobs.cluster_start_decision, log_jobs.CLUSTER_START_DECISION_SQL),
     (log_jobs.command_outcome_summary, log_jobs.COMMAND_OUTCOME_SUMMARY_SQL),
     (log_jobs.command_error_causes, log_jobs.COMMAND_ERROR_CAUSES_SQL),

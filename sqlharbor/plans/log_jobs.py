@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from sqlharbor.operators import clusters, commands, concurrency, statements
 from sqlharbor.session import scratch_root
 from sqlharbor.sources.tables import read_table
+from sqlharbor.streaming import upsert_log
 
 
 def _t(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_dir, name)
 
 
-def statement_log_clean(spark, table_dir):
-    """One row per statement with the final state from its polls."""
-    return statements.statement_log_clean(_t(spark, table_dir, "statements"),
-                                          _t(spark, table_dir, "statement_polls"))
+def statement_log_clean(spark, table_dir, out_path: str | None = None):
+    """One row per statement with the final state from its polls, upserted into a table."""
+    clean = statements.statement_log_clean(_t(spark, table_dir, "statements"),
+                                           _t(spark, table_dir, "statement_polls"))
+    return upsert_log.merge_rows(clean, out_path or scratch_root(spark, "statement-log"),
+                                 ["statement_id"])
 
 
 def statement_wait_times(spark, table_dir):

@@ -43,7 +43,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir:
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drop documents that contain a test item."""
-    leaks = find_leaks(docs, benchmark_items(spark, table_dir))
+    leaks = find_leaks(docs, benchmark_items(spark, table_dir), halved=True)
     return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 

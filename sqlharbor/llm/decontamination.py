@@ -8,7 +8,8 @@ contributes within a block; when those maxima, added over a passage's terms, sta
 below the threshold, no item of the block can reach it and the block is skipped.
 Items of the remaining blocks are scored exactly, and those at or above the
 threshold are verified: five-word shingles of both the question and the answer
-must reappear in the passage.
+must reappear in the passage. An item that is a single text is verified as a
+whole, since a changed word weighs twice as much in a half.
 """
 
 from __future__ import annotations
@@ -38,12 +39,16 @@ def split_words(texts: list[str]) -> Words:
     return find_words([t.lower().encode() for t in texts], NOT_ALPHANUMERIC)
 
 
+def shingle_size(words: Words, i: int) -> int:
+    return int(min(SHINGLE, words.first[i + 1] - words.first[i]))
+
+
 def part_shingles(words: Words, i: int) -> np.ndarray:
-    """Distinct shingles of text ``i``; a shorter text is one shingle of its own length."""
+    """All shingles of text ``i``; a shorter text is one shingle of its own length."""
     first, last = words.first[i:i + 2]
-    size = min(SHINGLE, last - first)
+    size = shingle_size(words, i)
     part = Words(words.hashes[first:last], words.owner, words.first, words.data, words.text_starts)
-    return np.unique(part.shingles(size)) if size else np.zeros(0, np.uint64)
+    return part.shingles(size) if size else np.zeros(0, np.uint64)
 
 
 @dataclass
@@ -51,7 +56,8 @@ class ItemIndex:
     """Postings of test items: per term the share of each item's weight it covers.
 
     ``postings`` names the (term, block) pairs that have any, in order, and
-    ``shares`` holds a row with the block's items for each.
+    ``shares`` holds a row with the block's items for each. ``parts`` has the
+    shingles and their size of each item's question, answer and whole text.
     """
 
     ids: np.ndarray
@@ -59,7 +65,7 @@ class ItemIndex:
     postings: np.ndarray
     shares: np.ndarray
     block_max: np.ndarray
-    parts: list[tuple[np.ndarray, int, np.ndarray, int]]
+    parts: list[list[tuple[np.ndarray, int]]]
     longest: int
 
     @classmethod
@@ -83,14 +89,14 @@ class ItemIndex:
         shares[row, item % BLOCK_ITEMS] = share
         best = np.zeros((len(terms), blocks), dtype=np.float32)
         best.flat[postings] = shares.max(axis=1, initial=0)
-        sizes = [[min(SHINGLE, w.first[i + 1] - w.first[i]) for w in (questions, answers)]
-                 for i in range(len(items))]
-        parts = [(part_shingles(questions, i), q, part_shingles(answers, i), a)
-                 for i, (q, a) in enumerate(sizes)]
+        whole = split_words([f"{q} {a}" for _, q, a in items])
+        parts = [[(np.unique(part_shingles(questions, i)), shingle_size(questions, i)),
+                  (np.unique(part_shingles(answers, i)), shingle_size(answers, i)),
+                  (part_shingles(whole, i), shingle_size(whole, i))] for i in range(len(items))]
         return cls(np.array([i for i, _, _ in items]), terms, postings, shares, best, parts,
                    int(lengths.max(initial=1)))
 
-    def matches(self, texts: list[str], threshold: float, overlap: float
+    def matches(self, texts: list[str], threshold: float, overlap: float, halved: bool
                 ) -> Iterator[tuple[int, int, float, float, float]]:
         """(text number, item number, score, question overlap, answer overlap) per passage and item.
 
@@ -129,13 +135,12 @@ class ItemIndex:
                     first = words.first[text] + (number - base[text]) * stride
                     last = min(first + 2 * stride, words.first[text + 1])
                     found = []
-                    q, q_size, a, a_size = self.parts[item]
-                    for part, size in ((q, q_size), (a, a_size)):
+                    for part, size in self.parts[item]:
                         if size not in shingles and size:
                             shingles[size] = words.shingles(size)
                         found.append(float(np.isin(part, shingles[size][first:last - size + 1])
                                            .mean()) if size else 1.0)
-                    if min(found) >= overlap:
+                    if (found[2] if halved else min(found[:2])) >= overlap:
                         yield text, item, float(score[k]), found[0], found[1]
 
     def block_scores(self, terms: np.ndarray, block: int) -> np.ndarray:
@@ -146,7 +151,7 @@ class ItemIndex:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
-               threshold: float = 0.6, overlap: float = 0.8) -> DataFrame:
+               threshold: float = 0.6, overlap: float = 0.8, halved: bool = False) -> DataFrame:
     """Documents that contain a test item: one row per document and item.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. ``score`` is the best
@@ -154,6 +159,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     shares of five-word shingles found again. Letter case and punctuation don't
     count.
 
+    Question and answer must each reach ``overlap``. With ``halved`` they are the
+    halves of a single text, and ``overlap`` is asked of all its shingles, those
+    across the middle too. At 0.8 that still takes about half of either half.
+
     An item without any word and documents with a NULL text match nothing. An
     item with only a question, or only an answer, is judged by that part. Rows
     with a NULL document or item id are left out; repeated rows count once.
@@ -171,13 +180,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
         index = ItemIndex.build(sorted(tuple(r) for r in rows
                                        if any(map(str.isalnum, r["question"] + r["answer"]))))
         part = source.mapInArrow(
-            searcher(docs.sparkSession.sparkContext.broadcast(index), threshold, overlap), MATCH)
+            searcher(docs.sparkSession.sparkContext.broadcast(index), threshold, overlap, halved),
+            MATCH)
         found = part if found is None else found.union(part)
     return found.groupBy("doc_id", "item_id").agg(
         *(F.max(c).alias(c) for c in ("score", "question_overlap", "answer_overlap")))
 
 
-def searcher(shared, threshold: float, overlap: float):
+def searcher(shared, threshold: float, overlap: float, halved: bool):
     """A batch function over (document id, text) that searches a broadcast index."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,7 +195,7 @@ def searcher(shared, threshold: float, overlap: float):
         for b in batches:
             ids, texts = b.column(0), b.column(1)
             for part in groups(pc.binary_length(texts).to_pylist()):
-                hits = list(own.matches(texts[part].to_pylist(), threshold, overlap))
+                hits = list(own.matches(texts[part].to_pylist(), threshold, overlap, halved))
                 keys = ids[part].to_pylist()
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([keys[h[0]] for h in hits], pa.int64()),

@@ -48,7 +48,8 @@ def benchmark_items(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
     """Documents that contain a test item, with the item and how much of it they hold."""
-    return find_leaks(table(spark, table_dir, "documents"), benchmark_items(spark, table_dir))
+    return find_leaks(table(spark, table_dir, "documents"), benchmark_items(spark, table_dir),
+                      halved=True)
 
 
 def shared_line_removal(spark: SparkSession, table_dir: str) -> DataFrame:

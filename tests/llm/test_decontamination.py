@@ -30,3 +30,26 @@ def test_finds_planted_items_only(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == sorted(planted)
     assert find_leaks(docs, table.limit(0)).count() == 0
     assert find_leaks(docs.limit(0), table).count() == 0
+
+
+def test_single_texts_are_found_with_one_word_changed(spark):
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdeilnorstu", k=rng.randint(3, 8))) for _ in range(3000)]
+    items, texts, expected = [], [], set()
+    for i in range(40):
+        words = rng.choices(vocabulary, k=9 + i)
+        half = (len(words) + 1) // 2
+        items.append((i, " ".join(words[:half]), " ".join(words[half:])))
+        around = [" ".join(rng.choices(vocabulary, k=80)) for _ in range(2)]
+        for at in range(len(words)):
+            # The changed word stands in up to five of the item's shingles.
+            lost = sum(start <= at < start + 5 for start in range(len(words) - 4))
+            if lost <= 0.2 * (len(words) - 4):
+                expected.add((len(texts), i))
+            changed = " ".join([*words[:at], "changed", *words[at + 1:]])
+            texts.append(f"{around[0]} {changed} {around[1]}")
+        texts += [f"{around[0]} {part} {around[1]}" for part in items[-1][1:]]  # a half is no leak
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+    got = {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, table, halved=True).collect()}
+    assert got == expected

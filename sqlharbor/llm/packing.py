@@ -11,6 +11,7 @@ be short, so next to nothing is padded.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -26,23 +27,27 @@ from sqlharbor.llm.staging import staged
 # How the byte-level vocabulary splits text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+TOKENIZER_FILE = "byte_bpe_50k.json"  # names the added tokens, which the rank file lacks
 FLUSH_TOKENS = 1 << 20
 
 
 def load_encoder(tokenizer_dir: str):
-    """The byte-level BPE encoder whose rank file lies in ``tokenizer_dir``."""
+    """The byte-level BPE encoder whose files lie in ``tokenizer_dir``, with its added tokens."""
     import tiktoken
 
     with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(os.path.join(tokenizer_dir, TOKENIZER_FILE), encoding="utf-8") as file:
+        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=added)
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text: str = "text",
              end_id: int = 0) -> DataFrame:
     """Token ids of each whole text, and the tokens before it in its partition.
 
+    An added token such as ``<|endoftext|>`` that stands in a text gets its single id.
     Ids are stored as 16-bit integers, which the vocabulary of about 50,000 fits.
     """
     source = docs.select(F.col(doc_id).cast("long"), F.coalesce(F.col(text), F.lit("")))
@@ -61,7 +66,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text:
 
         for b in batches:
             for key, value in zip(b.column(0).to_pylist(), b.column(1)):
-                ids = encoder.encode_ordinary(value.as_py())
+                ids = encoder.encode(value.as_py(), allowed_special="all")
                 ids.append(end_id)
                 rows.append((key, before, len(ids), np.array(ids, dtype="<u2").tobytes()))
                 before += len(ids)

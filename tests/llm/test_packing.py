@@ -43,3 +43,14 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     starts = pack_documents(docs, folder, with_ids=False).where("start = 0")
     assert starts.count() == docs.count()
     assert pack_documents(docs.limit(0), folder).count() == 0
+
+
+def test_added_tokens_in_a_text_get_their_own_id(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = ["<|endoftext|>", "one  <|endoftext|>  two\n<|endoftext|><|endoftext|>", "<|endoftext |>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["ids"] for r in pack_documents(docs.coalesce(1), folder).collect()}
+    assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0]
+                   for i, t in enumerate(texts)}
+    assert got[0] == [50256, 0]

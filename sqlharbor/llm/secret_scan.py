@@ -5,8 +5,8 @@ or ``token``, access key ids, and long hexadecimal runs. Others are known only b
 looking random. For these, a window slides over every long unbroken string, and
 the Shannon entropy of its characters is kept up to date by counts: the character
 that enters and the one that leaves each change a single term. A string whose
-entropy exceeds the limit for its character class is reported, unless it has an
-allow-listed form or overlaps a secret found by form.
+entropy exceeds the limit for its character class is reported, unless it reads
+like words, has an allow-listed form or overlaps a secret found by form.
 """
 
 from __future__ import annotations
@@ -24,14 +24,24 @@ HEX = r"[0-9a-f]{16,}"
 MIN_VALUE = 12
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
-# Bits per character a window must exceed, by the narrowest class that holds the string.
-# Windows of 20 characters reach 4.32 at most; words of a language stay well below.
-LIMITS = ((r"^[0-9]+$", 9.0), (r"^[0-9a-fA-F-]+$", 3.4), (r"^([a-z_-]+|[A-Z_-]+|[A-Z][a-z_-]+)$", 9.0),
-          (r"^[A-Za-z0-9]+$", 3.8), (r"", 3.9))
-# Placeholders, UUIDs, paths and words joined by marks are not secrets.
-ALLOWED = (r"(?i)^(.*(example|placeholder|changeme|xxxx|0000).*"
-           r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}"
-           r"|[/_=+-]*[a-z]+([/_=+-]+[a-z]+)*[/_=+-]*)$")
+# Bits per character a window must exceed, by the narrowest class that holds the string. The
+# fewer characters a class has, the more of them repeat among 20: each limit lies just below
+# what 99 of 100 random strings of 20 characters reach.
+LIMITS = ((r"^[0-9]+$", 2.4), (r"^([0-9a-f-]+|[0-9A-F-]+)$", 2.8), (r"^([a-z_-]+|[A-Z_-]+)$", 3.1),
+          (r"^([a-z0-9_-]+|[A-Z0-9_-]+)$", 3.3), (r"^[A-Za-z]+$", 3.5), (r"^[A-Za-z0-9]+$", 3.55),
+          (r"", 3.6))
+# Placeholders, UUIDs, and short words or numbers joined by marks are not secrets.
+ALLOWED = (r"(?i:example|placeholder|changeme|xxxx|0000)"
+           r"|^(?i:[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})$"
+           r"|^(?!.*([A-Za-z]{17}|[a-z][A-Z]|[A-Z]{2}[a-z]))[A-Za-z/_=+-]+$"
+           r"|^(?=.*[/_=+-])[0-9/_=+-]+$")
+# Frequent pairs of letters in European languages: a sixth of all pairs, but most of those in words.
+USUAL_PAIRS = (
+    "ab ac ad ai al am an ar as at au be ca ce ch ci ck co ct da de di do ea ec ed ee ei el em en er "
+    "es et fo ge ha he hi ho ic id ie il im in io ir is it ke la le li ll lo ly ma me mi mo na nc nd "
+    "ne ng ni no ns nt ol om on or os ou pa pe po pr qu ra re ri ro rs rt sc se sh si so ss st ta te "
+    "th ti to tr ue ui ul un ur us ut ve").split()
+USUAL_PERCENT = 45
 SPAN = "array<struct<start:int,end:int,kind:int,value:string>>"
 
 
@@ -89,11 +99,22 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
                        lambda state: math.log2(window) - state["least"] / window)
 
 
+def reads_like_words(value: Column) -> Column:
+    """Whether a string is mostly letters, in pairs as words have them.
+
+    Run-together words use as many different letters as random strings do, so
+    entropy alone can't tell them apart.
+    """
+    pairs = F.regexp_count(value, F.lit("(?=[A-Za-z]{2})"))
+    usual = F.regexp_count(value, F.lit(f"(?i)(?={'|'.join(USUAL_PAIRS)})"))
+    return (2 * pairs >= F.char_length(value) - 1) & (100 * usual >= USUAL_PERCENT * pairs)
+
+
 def looks_random(value: Column) -> Column:
     limit = F.lit(None).cast("double")
     for pattern, bits in reversed(LIMITS):
         limit = F.when(value.rlike(pattern), bits).otherwise(limit)
-    return ~value.rlike(ALLOWED) & (limit < math.log2(WINDOW)) & (peak_entropy(value) > limit)
+    return ~value.rlike(ALLOWED) & ~reads_like_words(value) & (peak_entropy(value) > limit)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") -> DataFrame:

@@ -6,7 +6,8 @@ looking random. For these, a window slides over every long unbroken string, and
 the Shannon entropy of its characters is kept up to date by counts: the character
 that enters and the one that leaves each change a single term. A string whose
 entropy exceeds the limit for its character class is reported, unless it reads
-like words, has an allow-listed form or overlaps a secret found by form.
+like words or has an allow-listed form. Where a secret found by form covers part
+of a string, what is left on either side is judged by itself.
 """
 
 from __future__ import annotations
@@ -67,6 +68,24 @@ def located(text: Column, pattern: str, kind: int) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPAN))
 
 
+def uncovered(whole: Column, spans: Column) -> Column:
+    """The parts of a span, at least a window long, that no other span covers."""
+    def step(state: Column, s: Column) -> Column:
+        size = s["start"] - state["at"]
+        part = F.struct(state["at"].alias("start"), s["start"].alias("end"),
+                        whole["kind"].alias("kind"),
+                        F.substring(whole["value"], state["at"] - whole["start"] + 1, size).alias("value"))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                        F.when(size >= WINDOW, F.array_append(state["parts"], part))
+                        .otherwise(state["parts"]).alias("parts"))
+
+    over = F.filter(spans, lambda s: (s["start"] < whole["end"]) & (whole["start"] < s["end"]))
+    close = F.array(F.struct(whole["end"].alias("start"), whole["end"].alias("end"),
+                             whole["kind"].alias("kind"), F.lit("").alias("value")))
+    zero = F.struct(whole["start"].alias("at"), F.array().cast(SPAN).alias("parts"))
+    return F.aggregate(F.concat(F.array_sort(over), close), zero, step, lambda state: state["parts"])
+
+
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any window of a string.
 
@@ -129,9 +148,9 @@ def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") ->
         F.regexp_extract(s["value"], ASSIGN, 2)) >= MIN_VALUE)
     formed = docs.withColumn("_formed", F.concat(assigned, located(whole, ACCESS, 1),
                                                  located(whole, HEX, 2)))
-    random = F.filter(located(whole, CANDIDATE, 3), lambda c: ~F.exists(
-        "_formed", lambda s: (s["start"] < c["end"]) & (c["start"] < s["end"]))
-        & looks_random(c["value"]))
+    candidates = F.flatten(F.transform(located(whole, CANDIDATE, 3),
+                                       lambda c: uncovered(c, F.col("_formed"))))
+    random = F.filter(candidates, lambda c: looks_random(c["value"]))
     return formed.withColumn(spans, F.array_sort(F.concat("_formed", random))).drop("_formed")
 
 

@@ -8,6 +8,7 @@ clean text can hide a repetitive or random stretch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from sqlharbor.llm.words import WHITE_SPACE, find_words, groups
 
 # Bytes from which a band holds, then the least and the largest compressed share allowed.
-BANDS = ((0, 0.0, 9.0), (200, 0.25, 0.95), (1000, 0.20, 0.85), (4000, 0.18, 0.80),
+# Below 200 bytes the frame around the compressed data outweighs them, so any share passes.
+BANDS = ((0, 0.0, math.inf), (200, 0.25, 0.95), (1000, 0.20, 0.85), (4000, 0.18, 0.80),
          (20000, 0.15, 0.75))
 CHUNK = 4096
 BAD_CHUNKS = 0.3

@@ -51,3 +51,14 @@ def test_bands_reject_noise_and_repetition(spark):
     docs = spark.createDataFrame([(1, prose), (2, noise), (3, repeats)], "doc_id long, text string")
     got = {r["doc_id"]: (r["base_failed"], r["kept"]) for r in judge_quality(docs).collect()}
     assert got == {1: (False, True), 2: (False, False), 3: (False, False)}
+
+
+def test_a_last_chunk_of_any_length_passes(spark):
+    # Made-up prose, cut so that one to three bytes are left for the last chunk.
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("aeinorst", k=rng.randint(2, 9))) for _ in range(900)]
+    prose = " ".join(rng.choices(vocabulary, k=3000))
+    texts = [(prose[:size],) for whole in (4096, 8192) for size in range(whole, whole + 4)]
+    got = judge_quality(spark.createDataFrame(texts, "text string")).collect()
+    assert [(len(r["text"]), r["n_bad_chunks"], r["kept"]) for r in got] == [
+        (len(t), 0, True) for t, in texts]

@@ -51,6 +51,33 @@ def part_shingles(words: Words, i: int) -> np.ndarray:
     return part.shingles(size) if size else np.zeros(0, np.uint64)
 
 
+@dataclass
+class ItemStatistics:
+    """What BM25 needs to know of all items: their number and lengths, and how many hold each term."""
+
+    count: int
+    words: int
+    longest: int
+    terms: np.ndarray
+    df: np.ndarray
+
+    @classmethod
+    def of(cls, items: list[tuple[int, str, str]]) -> ItemStatistics:
+        words = split_words([f"{q} {a}" for _, q, a in items])
+        lengths = np.diff(words.first)
+        terms, term = np.unique(words.hashes, return_inverse=True)
+        held = np.unique(term * max(1, len(items)) + words.owner) // max(1, len(items))
+        return cls(len(items), int(lengths.sum()), int(lengths.max(initial=1)), terms,
+                   np.bincount(held, minlength=len(terms)))
+
+    def __add__(self, other: ItemStatistics) -> ItemStatistics:
+        terms, term = np.unique(np.concatenate([self.terms, other.terms]), return_inverse=True)
+        df = np.zeros(len(terms), dtype=np.int64)
+        np.add.at(df, term, np.concatenate([self.df, other.df]))
+        return ItemStatistics(self.count + other.count, self.words + other.words,
+                              max(self.longest, other.longest), terms, df)
+
+
 @dataclass
 class ItemIndex:
     """Postings of test items: per term the share of each item's weight it covers.
@@ -69,7 +96,8 @@ class ItemIndex:
     longest: int
 
     @classmethod
-    def build(cls, items: list[tuple[int, str, str]]) -> ItemIndex:
+    def build(cls, items: list[tuple[int, str, str]], known: ItemStatistics) -> ItemIndex:
+        """Index some of the items; ``known`` covers all, so scores don't depend on the others here."""
         questions = split_words([q for _, q, _ in items])
         answers = split_words([a for _, _, a in items])
         owner = np.concatenate([questions.owner, answers.owner])
@@ -78,9 +106,9 @@ class ItemIndex:
         pairs, tf = np.unique(term * len(items) + owner, return_counts=True)
         term, item = pairs // len(items), pairs % len(items)
         lengths = np.bincount(owner, minlength=len(items))
-        df = np.bincount(term, minlength=len(terms))
-        idf = np.log1p((len(items) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * lengths * len(items) / max(1, lengths.sum()))
+        df = known.df[np.searchsorted(known.terms, terms)]
+        idf = np.log1p((known.count - df + 0.5) / (df + 0.5))
+        norm = K1 * (1 - B + B * lengths * known.count / max(1, known.words))
         weight = idf[term] * tf * (K1 + 1) / (tf + norm[item])
         share = weight / np.bincount(item, weight, len(items))[item]
         blocks = -(-len(items) // BLOCK_ITEMS)
@@ -94,7 +122,7 @@ class ItemIndex:
                   (np.unique(part_shingles(answers, i)), shingle_size(answers, i)),
                   (part_shingles(whole, i), shingle_size(whole, i))] for i in range(len(items))]
         return cls(np.array([i for i, _, _ in items]), terms, postings, shares, best, parts,
-                   int(lengths.max(initial=1)))
+                   known.longest)
 
     def matches(self, texts: list[str], threshold: float, overlap: float, halved: bool
                 ) -> Iterator[tuple[int, int, float, float, float]]:
@@ -174,11 +202,18 @@ def find_leaks(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text:
     passes = max(1, math.ceil(size / INDEX_BYTES))
     source = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()).select(
         F.col(doc_id).cast("long"), F.col(text))
+
+    def share(turn: int) -> list[tuple[int, str, str]]:
+        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn).collect()
+        return sorted(tuple(r) for r in rows if any(map(str.isalnum, r["question"] + r["answer"])))
+
+    held = share(0)
+    known = ItemStatistics.of(held)
+    for turn in range(1, passes):
+        known += ItemStatistics.of(share(turn))
     found = None
     for turn in range(passes):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == turn).collect()
-        index = ItemIndex.build(sorted(tuple(r) for r in rows
-                                       if any(map(str.isalnum, r["question"] + r["answer"]))))
+        index = ItemIndex.build(share(turn) if turn else held, known)
         part = source.mapInArrow(
             searcher(docs.sparkSession.sparkContext.broadcast(index), threshold, overlap, halved),
             MATCH)

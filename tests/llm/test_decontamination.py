@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from sqlharbor.llm import decontamination
 from sqlharbor.llm.decontamination import find_leaks
 
 
@@ -53,3 +54,23 @@ def test_single_texts_are_found_with_one_word_changed(spark):
     table = spark.createDataFrame(items, "item_id long, question string, answer string")
     got = {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, table, halved=True).collect()}
     assert got == expected
+
+
+def test_scores_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdeilnorstu", k=rng.randint(3, 8))) for _ in range(400)]
+    items = [(i, " ".join(rng.choices(vocabulary[:20 + 9 * i], k=rng.randint(6, 60))),
+              " ".join(rng.choices(vocabulary, k=rng.randint(1, 20)))) for i in range(40)]
+    # Some words are left out, so that scores lie below 1.
+    texts = [(i, f"{' '.join(q.split()[1:])} {a} {' '.join(rng.choices(vocabulary, k=50))}")
+             for i, q, a in items]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").coalesce(2)
+    table = spark.createDataFrame(items, "item_id long, question string, answer string")
+
+    def found():
+        rows = find_leaks(docs, table, overlap=0.5).collect()
+        return sorted((r["doc_id"], r["item_id"], round(r["score"], 9)) for r in rows)
+
+    whole = found()
+    monkeypatch.setattr(decontamination, "INDEX_BYTES", 3000)
+    assert len(whole) >= 30 and found() == whole

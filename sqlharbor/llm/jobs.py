@@ -12,6 +12,7 @@ from sqlharbor.llm.decontamination import find_leaks
 from sqlharbor.llm.html_extract import extract_main_text, sample_words, train_labeller
 from sqlharbor.llm.language_id import fit_language_model, identify_languages
 from sqlharbor.llm.line_dedup import drop_shared_lines
+from sqlharbor.llm.odd_sketch import near_duplicate_sets
 from sqlharbor.llm.packing import pack_documents
 from sqlharbor.llm.quality import judge_quality
 from sqlharbor.llm.secret_scan import find_secrets, spans_text
@@ -20,6 +21,7 @@ from sqlharbor.llm.substring_dedup import drop_repeated_passages
 
 HELD_OUT_FOLDS = 5
 SIMHASH_SHINGLE = 3
+SET_SHINGLE = 4
 SEQUENCE_TOKENS = 1024
 
 
@@ -70,6 +72,11 @@ def near_duplicate_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     return near_duplicate_groups(table(spark, table_dir, "documents"), shingle=SIMHASH_SHINGLE)
 
 
+def near_duplicate_shingle_sets(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Group of every document by the words it shares with others, and whether it stands for the group."""
+    return near_duplicate_sets(table(spark, table_dir, "documents"), shingle=SET_SHINGLE)
+
+
 def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quality figures of every document and whether it is kept."""
     docs = table(spark, table_dir, "documents").select("doc_id", "text")

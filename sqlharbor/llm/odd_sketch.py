@@ -37,7 +37,7 @@ SKETCH_BITS = 1024
 GROUP_BYTES = 1 << 18  # of text whose hashes are worked on together, small enough for a core's cache
 DEVIATIONS = 5  # by how much a sketch may understate the similarity, in standard deviations
 PARTNERS = 2
-BLOCK = 1000
+BLOCK = 500
 
 _random = np.random.default_rng(13)
 FACTORS = _random.integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -65,6 +65,15 @@ def distinct_shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.nda
     return hashes[new], owner[new]
 
 
+def odd_sketches(hashes: np.ndarray, owner: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One row of 64-bit words per text, from what ``distinct_shingles`` gives."""
+    # Hashes are sorted within a text, so the least ones come first.
+    least = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts) < SKETCH_SAMPLES
+    bits = (scramble(hashes[least]) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    flips = np.bincount(bits + owner[least] * SKETCH_BITS, minlength=len(counts) * SKETCH_BITS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.uint64).reshape(-1, SKETCH_BITS // 64)
+
+
 def describe(size: int):
     """A batch function over (doc, text): size, digest, MinHash bands and odd sketch of the set."""
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,11 +97,7 @@ def describe(size: int):
         bands = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for i in range(BAND_SAMPLES):
             bands = bands * np.uint64(BASE) + samples[:, i::BAND_SAMPLES]
-        # Hashes are sorted within a text, so the least ones come first.
-        least = np.arange(len(hashes)) - np.repeat(np.cumsum(counts) - counts, counts) < SKETCH_SAMPLES
-        bits = (scramble(hashes[least]) % np.uint64(SKETCH_BITS)).astype(np.int64)
-        flips = np.bincount(bits + owner[least] * SKETCH_BITS, minlength=len(texts) * SKETCH_BITS)
-        sketch = np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+        sketch = odd_sketches(hashes, owner, counts)
 
         def lists(values: np.ndarray, width: int) -> pa.Array:
             return pa.ListArray.from_arrays(np.arange(0, len(texts) * width + 1, width, dtype=np.int32),
@@ -182,13 +187,9 @@ def near_duplicate_sets(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     links = confirmed(likely_pairs(distinct, percent), texts, shingle, percent)
     linked = staged(connected_components(local_forest(links)), "linked")
     members = distinct.join(linked, F.col("doc") == F.col("node"), "left").select(
-        "doc", "n", "sketch", "bands", F.coalesce("component", "doc").alias("part"))
-    pairs = staged(remaining_pairs(members, percent), "remaining-pairs")
-    part = members.select("doc", "part")
-    more = confirmed(pairs, texts, shingle, percent).join(part.toDF("a", "a_part"), "a").join(
-        part.toDF("b", "b_part"), "b").select(F.col("a_part").alias("a"), F.col("b_part").alias("b"))
-    joined = connected_components(local_forest(more))
-    component = part.join(joined, F.col("part") == F.col("node"), "left").select(
+        "doc", "bands", F.coalesce("component", "doc").alias("part"))
+    joined = connected_components(local_forest(remaining_links(members, texts, shingle, percent)))
+    component = members.join(joined, F.col("part") == F.col("node"), "left").select(
         "doc", F.coalesce("component", "part").alias("component_id"))
     by_set = folded.join(component, "doc").select("digest", "component_id")
     found = every.join(by_set, "digest", "left")
@@ -233,8 +234,8 @@ def likely_pairs(sketches: DataFrame, percent: int) -> DataFrame:
     return judged.withColumn("rank", rank).where(F.col("rank") <= PARTNERS).select("a", "b")
 
 
-def remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Similar-looking documents that share a bucket but not yet a group (``part``).
+def remaining_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between groups (``part``) whose members share a bucket, as few as connect them.
 
     The members of a bucket are dealt into blocks, and any two blocks meet in one place.
     """
@@ -242,23 +243,29 @@ def remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
         F.count("*").alias("size"), F.min("part").alias("low"), F.max("part").alias("high")
     ).where("low < high").select("bucket", "size"), "mixed-buckets")
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    inside = salted_join(in_buckets(members, "part", "n", "sketch"), buckets, ["bucket"], "doc",
-                         hot=crowded(buckets)).withColumn(
+    inside = salted_join(in_buckets(members, "part"), buckets, ["bucket"], "doc",
+                         hot=crowded(buckets)).join(texts, "doc").withColumn(
         "own", F.pmod(F.xxhash64("doc"), blocks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), blocks - 1)))
 
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
-        own, low, high, doc, part, n = (rows.column(i).to_numpy() for i in (3, 1, 2, 4, 5, 6))
-        sketch = matrix(rows.column(7))
+        low, high, own, part = (rows.column(i).to_numpy() for i in (1, 2, 3, 4))
+        hashes, owner = distinct_shingles(rows.column(5).to_pylist(), size)
+        n = np.bincount(owner, minlength=len(rows))
+        sketch, sets = odd_sketches(hashes, owner, n), np.split(hashes, np.cumsum(n)[:-1])
+        group, links = part.copy(), []
         second = np.flatnonzero(own == high[0])
-        pairs = [np.zeros((0, 2), np.int64)]
         for i in np.flatnonzero(own == low[0]):
-            apart = second[part[second] != part[i]]
+            apart = second[(group[second] != group[i]) & ((second > i) | (low[0] != high[0]))]
             bits = differing_bits(sketch[i], sketch[apart])
-            alike = doc[apart[looks_similar(bits, n[i], n[apart], percent)]]
-            pairs.append(np.sort(np.stack([np.full(len(alike), doc[i]), alike], axis=1), axis=1))
-        found = np.unique(np.concatenate(pairs), axis=0)
-        return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+            for j in apart[looks_similar(bits, n[i], n[apart], percent)]:
+                if group[i] != group[j]:
+                    shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                    if 100 * shared >= percent * (n[i] + n[j] - shared):
+                        links.append((part[i], part[j]))
+                        group[group == group[j]] = group[i]
+        return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)],
+                                          ["a", "b"])
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -276,6 +283,6 @@ def remaining_pairs(members: DataFrame, percent: int) -> DataFrame:
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     place = ["bucket", "low", "high"]
     return inside.select("bucket", F.least("own", "other").alias("low"),
-                         F.greatest("own", "other").alias("high"), "own", "doc", "part", "n", "sketch"
+                         F.greatest("own", "other").alias("high"), "own", "part", "data"
                          ).repartition(tasks, *place).sortWithinPartitions(*place).mapInArrow(
-        meet, "a long, b long").distinct()
+        meet, "a long, b long")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlharbor.llm.packing import load_encoder
+from sqlharbor.llm.packing import Encoder
 
 CONTROL = re.compile(r"<\\*/?s>|\[\\*/?INST\]")
 TURN = re.compile(r"<s>\[INST\] (.*?) \[/INST\] (.*?) </s>\n", re.S)
@@ -58,7 +58,7 @@ def format_turn(role: str, text: str, encoder) -> Turn:
     head, body = f"<s>[INST] {escape(role)} [/INST] ", escape(text)
     whole = f"{head}{body} </s>\n"
     span = (len(head), len(head) + len(body)) if role == LEARNT_ROLE else None
-    return Turn(whole, len(encoder.encode_ordinary(whole)), role == FIXED_ROLE, span)
+    return Turn(whole, len(encoder.encode(whole)), role == FIXED_ROLE, span)
 
 
 class Window:
@@ -116,7 +116,7 @@ def format_conversations(turns: DataFrame, tokenizer_dir: str, budget: int = BUD
                .select("conv_id", "role", "text"))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, window, rows, held = load_encoder(tokenizer_dir), None, [], 0
+        encoder, window, rows, held = Encoder(tokenizer_dir), None, [], 0
         for b in batches:
             for conv, role, text in zip(*(c.to_pylist() for c in b.columns)):
                 turn = format_turn(role, text, encoder)

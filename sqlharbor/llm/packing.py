@@ -11,8 +11,10 @@ be short, so next to nothing is padded.
 from __future__ import annotations
 
 import base64
+import functools
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -28,19 +30,34 @@ from sqlharbor.llm.staging import staged
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 TOKENIZER_FILE = "byte_bpe_50k.json"  # names the added tokens, which the rank file lacks
+LONG_GAP = re.compile(r"\s{2000}")
 FLUSH_TOKENS = 1 << 20
 
 
-def load_encoder(tokenizer_dir: str):
-    """The byte-level BPE encoder whose files lie in ``tokenizer_dir``, with its added tokens."""
-    import tiktoken
+class Encoder:
+    """The byte-level BPE encoder whose files lie in ``tokenizer_dir``, with its added tokens.
 
-    with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    with open(os.path.join(tokenizer_dir, TOKENIZER_FILE), encoding="utf-8") as file:
-        added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens=added)
+    The fast implementation fails on very long runs of white space, so texts with one go through
+    the other, which gives the same ids.
+    """
+
+    def __init__(self, tokenizer_dir: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        with open(os.path.join(tokenizer_dir, RANKS_FILE), "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        path = os.path.join(tokenizer_dir, TOKENIZER_FILE)
+        with open(path, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self._fast = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                                       special_tokens=added)
+        self._robust = functools.cache(lambda: Tokenizer.from_file(path))
+
+    def encode(self, text: str) -> list[int]:
+        if LONG_GAP.search(text):
+            return self._robust().encode(text, add_special_tokens=False).ids
+        return self._fast.encode(text, allowed_special="all")
 
 
 def tokenize(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text: str = "text",
@@ -53,7 +70,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text:
     source = docs.select(F.col(doc_id).cast("long"), F.coalesce(F.col(text), F.lit("")))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = load_encoder(tokenizer_dir), TaskContext.get().partitionId(), 0
+        encoder, part, before = Encoder(tokenizer_dir), TaskContext.get().partitionId(), 0
         rows: list[tuple] = []
         held = 0
 
@@ -66,7 +83,7 @@ def tokenize(docs: DataFrame, tokenizer_dir: str, doc_id: str = "doc_id", text:
 
         for b in batches:
             for key, value in zip(b.column(0).to_pylist(), b.column(1)):
-                ids = encoder.encode(value.as_py(), allowed_special="all")
+                ids = encoder.encode(value.as_py())
                 ids.append(end_id)
                 rows.append((key, before, len(ids), np.array(ids, dtype="<u2").tobytes()))
                 before += len(ids)

@@ -54,3 +54,14 @@ def test_added_tokens_in_a_text_get_their_own_id(spark):
     assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 0]
                    for i, t in enumerate(texts)}
     assert got[0] == [50256, 0]
+
+
+def test_very_long_white_space(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    texts = [" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "a" + " " * 1999 + "b <|endoftext|>"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["n"], r["doc_tokens"]) for r in pack_documents(docs, folder, with_ids=False)
+           .groupBy("doc_id", "doc_tokens").agg({"length": "sum"}).toDF("doc_id", "doc_tokens", "n").collect()}
+    assert got == {i: (n, n) for i, t in enumerate(texts)
+                   for n in [len(tokenizer.encode(t, add_special_tokens=False).ids) + 1]}

@@ -30,3 +30,8 @@ def test_packing_lays_out_every_document(spark, small_dir):
     packed = corpus_pipeline.pack(spark, docs, small_dir)
     assert packed.select("doc_id").distinct().count() == docs.count()
     assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 1024
+
+
+def test_unlabelled_documents_stay(spark, small_dir):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, docs, small_dir).count() == docs.count()

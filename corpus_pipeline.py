@@ -23,8 +23,14 @@ from sqlharbor.llm.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drop documents without any language: those with no letter in their text."""
-    found = identify_languages(docs, fit_language_model(docs))
+    """Drop documents without any language: those with no letter in their text.
+
+    If no document has a ``lang`` to learn from, nothing can be told and all stay.
+    """
+    model = fit_language_model(docs)
+    if model is None:
+        return docs
+    found = identify_languages(docs, model)
     return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 

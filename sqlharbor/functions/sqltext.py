@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A quoted string literal; a doubled quote '' stands for one quote inside it.
-# The repeated group only repeats per doubled quote, so long literals do not
-# deepen the JVM regex engine's recursion.
-_STRING_LITERAL = r"'[^']*(?:''[^']*)*'"
+# Possessive repeats are matched without recursion, so neither long literals nor
+# very many doubled quotes overflow the JVM regex engine's stack.
+_STRING_LITERAL = r"'[^']*+(?:''[^']*+)*+'"
 # A line comment, up to (not including) the end of the line.
 _LINE_COMMENT = r"--[^\r\n]*"
 # A number that is not part of an identifier such as t1 or c_2.

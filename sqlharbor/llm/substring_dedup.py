@@ -4,7 +4,8 @@ Whether a string of ``length`` bytes occurs elsewhere is settled by prefix
 doubling, as in building a suffix array: positions are ranked by a hash of their
 first bytes, then by pairs of ranks at growing offsets, and Spark sorts the pairs
 each time. Positions whose pair is unique drop out, the rest go on until the
-ranks cover ``length`` bytes.
+ranks cover ``length`` bytes. This is done for one share of the strings after another,
+so that the tables being sorted stay small.
 
 Only positions that can matter enter that process. Each string elects a landmark,
 the smallest hash among its 24-byte pieces, so equal strings elect equal
@@ -32,6 +33,7 @@ PIECE = 24
 FIRST_RANK = 13  # bytes hashed to begin with; the first pair covers twice as many
 STRETCHES_PER_PART = 1_500_000
 BUCKETS_PER_PART = 8
+PASSES = 4  # over which the sorting is spread, to need as little disk at a time
 SENT_BYTES = 16 << 20
 RANKS_PER_BATCH = 200_000
 SPOT = np.dtype([("mark", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "i4"), ("told", "?")])
@@ -300,17 +302,21 @@ def repeated_spans(source: DataFrame, length: int) -> DataFrame:
     firsts = contents.join(crowded, "mark", "left").select(
         "hash", "first_doc", F.col("variants").isNotNull().alias("open"))
     judged = staged(each.join(firsts, "hash").where("doc > first_doc or open").select(
-        "doc", "start", "n", (F.col("doc") > F.col("first_doc")).alias("repeated")), "judged")
+        "doc", "start", "n", "mark", (F.col("doc") > F.col("first_doc")).alias("repeated")), "judged")
     discard(contents)
-    undecided = judged.where("not repeated").groupBy("doc").agg(
-        F.collect_list(F.struct("start", "n")).alias("spots"))
-    ranks = double_ranks(undecided.join(found.select("doc", "at", "bytes"), "doc").mapInArrow(
-        positions(length), "doc long, pos long, rank long, next long"), length)
+    spans = judged.where("repeated").select("doc", "start", "n")
+    # Equal strings have equal landmarks, so each pass can decide its own share of them.
+    for turn in range(PASSES):
+        undecided = judged.where(~F.col("repeated") & (F.pmod("mark", F.lit(PASSES)) == turn)).groupBy(
+            "doc").agg(F.collect_list(F.struct("start", "n")).alias("spots"))
+        ranks = double_ranks(undecided.join(found.select("doc", "at", "bytes"), "doc").mapInArrow(
+            positions(length), "doc long, pos long, rank long, next long"), length)
+        first = ranks.groupBy("rank").agg(F.min("doc").alias("first_doc"))
+        spans = spans.union(staged(ranks.join(first, "rank").where("doc > first_doc").select(
+            "doc", F.col("pos").cast("int").alias("start"), F.lit(1).alias("n")), "repeated-strings"))
+        discard(ranks)
     discard(found)
-    first = ranks.groupBy("rank").agg(F.min("doc").alias("first_doc"))
-    later = ranks.join(first, "rank").where("doc > first_doc").select(
-        "doc", F.col("pos").cast("int").alias("start"), F.lit(1).alias("n"))
-    return judged.where("repeated").select("doc", "start", "n").union(later).groupBy("doc").agg(
+    return spans.groupBy("doc").agg(
         F.collect_list(F.struct("start", (F.col("n") + length - 1 + F.col("start")).alias("end")))
         .alias("spans"))
 

@@ -223,6 +223,14 @@ def result_csv_export(spark, table_dir, out_path: str | None = None):
                               out_path)
 
 
+def result_json_export(spark, table_dir, out_path: str | None = None):
+    """Every decoded result written as one indented JSON array; one folder per statement."""
+    from sqlharbor.plans.exports import export_results_json
+    rows, decoded_manifests, _ = _decoded(spark, table_dir)
+    return export_results_json(spark, rows, decoded_manifests, _duplicate_free(decoded_manifests),
+                               out_path or scratch_root(spark, "json-export"))
+
+
 def typed_result_tables(spark, table_dir, out_path: str | None = None):
     """Each decoded result written as its own Parquet table with a typed schema.
 

@@ -231,6 +231,20 @@ def result_json_export(spark, table_dir, out_path: str | None = None):
                                out_path or scratch_root(spark, "json-export"))
 
 
+def export_from_history(spark, table_dir, out_path: str | None = None):
+    """Export requests served from stored results of the same SQL text, none of which is run again.
+
+    ``status`` is ``missing`` if no result was stored by the time of the request, ``error`` if its
+    limit is negative, else ``ok``; only then is a file written, in the format asked for.
+    """
+    from sqlharbor.plans.exports import export_stored_results
+    rows, decoded_manifests, _ = _decoded(spark, table_dir)
+    return export_stored_results(
+        spark, read_table(spark, table_dir, "export_requests"), read_table(spark, table_dir, "statements"),
+        rows, decoded_manifests, _duplicate_free(decoded_manifests),
+        out_path or scratch_root(spark, "history-exports"))
+
+
 def typed_result_tables(spark, table_dir, out_path: str | None = None):
     """Each decoded result written as its own Parquet table with a typed schema.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sqlharbor.functions.jsontext import json_cell_info
 from sqlharbor.operators import chunks as chunk_ops
-from sqlharbor.operators import decode, render
+from sqlharbor.operators import decode, render, reruns
 from sqlharbor.session import scratch_root
 from sqlharbor.sources.tables import read_table
 
@@ -245,6 +245,12 @@ def export_from_history(spark, table_dir, out_path: str | None = None):
         out_path or scratch_root(spark, "history-exports"))
 
 
+def rerun_result_changes(spark, table_dir):
+    """Rows added to and gone from each rerun's result since the previous run of the same text."""
+    return reruns.rerun_result_changes(read_table(spark, table_dir, "statements"),
+                                       _chunks(spark, table_dir), _manifests(spark, table_dir))
+
+
 def typed_result_tables(spark, table_dir, out_path: str | None = None):
     """Each decoded result written as its own Parquet table with a typed schema.
 

@@ -28,6 +28,11 @@ def test_comment_marks_inside_literals_are_text(spark):
     assert made.select(normalized_sql("t")).first()[0] == "select ? where a = ? and b = ?"
 
 
+def test_literal_of_very_many_doubled_quotes(spark):
+    made = spark.createDataFrame([("SELECT '" + "''" * 100_000 + "' AS x",)], "t string")
+    assert made.select(normalized_sql("t")).first()[0] == "select ? as x"
+
+
 def test_resumed_history_keeps_earlier_results(spark, tmp_path):
     def log(*texts):
         return spark.createDataFrame([(i, f"r{i}", t) for i, t in enumerate(texts, 1)],

@@ -97,15 +97,9 @@ def top_slowest_statements(polls: DataFrame, statements: DataFrame, n: int = 100
 
 def stuck_statements(polls: DataFrame, statements: DataFrame, idle_seconds: int = 3600) -> DataFrame:
     """Statements last seen pending or running and idle for over ``idle_seconds``."""
-    as_of = polls.agg(F.max("polled_at")).first()[0]
+    as_of = polls.select(F.max("polled_at")).scalar()  # stays in Spark: Python would shift its time zone
+    idle = seconds_between(F.col("polled_at"), as_of)
     latest = latest_poll_states(polls)
-    if as_of is None:
-        return latest.limit(0).select(
-            "statement_id", "state", F.col("polled_at").alias("last_poll"),
-            F.lit(None).cast("double").alias("idle_seconds"),
-            F.lit(None).cast("string").alias("warehouse_id"),
-            F.lit(None).cast("string").alias("submitted_by"))
-    idle = seconds_between(F.col("polled_at"), F.lit(as_of).cast("timestamp_ntz"))
     stuck = (latest.where(F.col("state").isin("PENDING", "RUNNING"))
              .withColumn("idle_seconds", idle)
              .where(F.col("idle_seconds") > F.lit(float(idle_seconds))))

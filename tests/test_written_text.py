@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from sqlharbor.functions.cells import exact_decimal
 from sqlharbor.functions.sqltext import normalized_sql
+from sqlharbor.operators.statements import stuck_statements
 from sqlharbor.plans.replay_jobs import history_recall, history_record
 from sqlharbor.sources.sinks import write_csv
 
@@ -38,10 +41,27 @@ def test_resumed_history_keeps_earlier_results(spark, tmp_path):
         return spark.createDataFrame([(i, f"r{i}", t) for i, t in enumerate(texts, 1)],
                                      "seq long, statement_id string, sql_text string")
 
-    first = ["CREATE OR REPLACE TEMP VIEW resumed AS SELECT 1 AS x", "SELECT x FROM resumed"]
+    first = ["-- made up\n/* for this test */ CREATE OR REPLACE TEMP VIEW resumed AS SELECT 1 AS x", "SELECT x FROM resumed"]
     later = ["CREATE OR REPLACE TEMP VIEW resumed AS SELECT 99 AS x", "SELECT x FROM resumed"]
     history_record(spark, str(tmp_path), log(*first))
     spark.catalog.dropTempView("resumed")
     history_record(spark, str(tmp_path), log(*first, "SELECT x FROM resumed", *later))
     found = [history_recall(spark, str(tmp_path), s).first()[0] for s in ("r2", "r3", "r5")]
     assert found == [1, 1, 99]
+
+
+def test_idle_time_does_not_depend_on_the_local_time_zone(spark, monkeypatch):
+    polls = spark.sql("""SELECT * FROM VALUES
+        ('a', TIMESTAMP_NTZ'2026-03-01 00:00:00', 'RUNNING', TIMESTAMP_NTZ'2026-03-01 00:00:00'),
+        ('b', TIMESTAMP_NTZ'2026-03-01 02:00:00', 'RUNNING', TIMESTAMP_NTZ'2026-03-01 02:00:00')
+        AS t(statement_id, polled_at, state, ingested_at)""")
+    log = spark.createDataFrame([("a", 1, "w", "u")],
+                                "statement_id string, seq long, warehouse_id string, submitted_by string")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        found = [tuple(r)[:1] + (r.idle_seconds,) for r in stuck_statements(polls, log).collect()]
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert found == [("a", 7200.0)]

@@ -166,8 +166,10 @@ class ItemIndex:
                     for part, size in self.parts[item]:
                         if size not in shingles and size:
                             shingles[size] = words.shingles(size)
-                        found.append(float(np.isin(part, shingles[size][first:last - size + 1])
-                                           .mean()) if size else 1.0)
+                        # A text shorter than a shingle has none; its neighbours' don't count.
+                        end = max(first, last - size + 1)
+                        found.append(float(np.isin(part, shingles[size][first:end]).mean())
+                                     if size else 1.0)
                     if (found[2] if halved else min(found[:2])) >= overlap:
                         yield text, item, float(score[k]), found[0], found[1]
 

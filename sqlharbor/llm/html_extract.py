@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from sqlharbor.llm.optimizer import Adam
 from sqlharbor.llm.words import NOT_ALPHANUMERIC, find_words, groups
 
+# A quote opens a value only right after an equals sign; elsewhere it is a character like others.
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
-                 r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
+                 r"""((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 RAW = {"script", "style", "template", "svg", "iframe", "object", "noembed"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",

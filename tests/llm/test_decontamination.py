@@ -74,3 +74,12 @@ def test_scores_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
     whole = found()
     monkeypatch.setattr(decontamination, "INDEX_BYTES", 3000)
     assert len(whole) >= 30 and found() == whole
+
+
+def test_short_documents_beside_a_copy_hold_nothing(spark):
+    items = spark.createDataFrame([(1, "alpha beta gamma", "delta epsilon")],
+                                  "item_id long, question string, answer string")
+    texts = ["alpha beta gamma", "alpha beta gamma delta epsilon", "alpha", "gamma delta epsilon", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    for halved in (True, False):
+        assert [r["doc_id"] for r in find_leaks(docs, items, halved=halved).collect()] == [1]

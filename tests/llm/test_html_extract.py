@@ -36,6 +36,13 @@ def test_extracts_the_article(spark, model):
     assert sample_words(pages.limit(0), "html") == ["text"]
 
 
+def test_quotes_inside_unquoted_attributes_lose_no_text(spark, model):
+    odd = PAGE.replace("<p>First", "<p title=don't data-x = 'a > b'>First").replace(
+        "<p>Last", """<p title=it's"so" hidden="no>">Last""")
+    got = extract_main_text(spark.createDataFrame([(1, odd)], "page_id long, html string"), model)
+    assert got.first()["text"] == MAIN
+
+
 def test_held_out_layouts(model):
     rng = random.Random(77)
     made = [random_page(rng, ["some", "words", "here"]) for _ in range(300)]

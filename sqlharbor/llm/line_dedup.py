@@ -15,9 +15,11 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sqlharbor.llm.staging import staged
 
@@ -202,6 +204,13 @@ def shared_lines(docs: DataFrame, doc_id: str, text: str, min_chars: int,
             .agg(F.collect_set("line").alias("dropped")))
 
 
+@F.pandas_udf(T.ArrayType(T.BooleanType()))
+def are_members(values: pd.Series, members: pd.Series) -> pd.Series:
+    """For each value of a list, whether another list holds it; by sorting, as both can be long."""
+    return pd.Series([None if m is None else np.isin(v, m) for v, m in zip(values, members)],
+                     dtype=object)
+
+
 def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """Remove lines found in ``min_docs`` or more documents from all but the last of them.
@@ -215,17 +224,17 @@ def drop_shared_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     keep all lines and don't count as documents; rows that repeat an id count once.
     """
     whole = docs.drop("n_lines", "n_dropped").withColumn(text, F.coalesce(text, F.lit("")))
+    # The names of the new columns serve for the join, as no other column can have them.
     drops = shared_lines(docs, doc_id, text, min_chars, min_docs).select(
-        F.col("doc_id").alias("_line_doc"), F.col("dropped").alias("_line_drops"))
-    joined = whole.join(drops, F.col(doc_id) == F.col("_line_doc"), "left")
-    lines = F.split(F.col(text), "\n")
-    kept = F.filter(lines, lambda line: ~(long_line(line, min_chars)
-                                          & F.array_contains("_line_drops", line_hash(line))))
-    touched = F.col("_line_drops").isNotNull()
-    return (joined.withColumn("n_lines", F.size(lines).cast("long"))
-            .withColumn("_line_kept", F.when(touched, kept))
-            .withColumn("n_dropped", F.when(touched, F.col("n_lines") - F.size("_line_kept"))
-                        .otherwise(0).cast("long"))
-            .withColumn(text, F.when(touched, F.array_join("_line_kept", "\n"))
-                        .otherwise(F.col(text)))
-            .drop("_line_doc", "_line_drops", "_line_kept"))
+        F.col("doc_id").alias("n_lines"), F.col("dropped").alias("n_dropped"))
+    joined = whole.join(drops, F.col(doc_id) == F.col("n_lines"), "left")
+    lines, touched = F.split(F.col(text), "\n"), F.col("n_dropped").isNotNull()
+    shared = are_members(F.when(touched, F.transform(lines, line_hash)), F.col("n_dropped"))
+    kept = F.filter(F.arrays_zip(lines.alias("line"), shared.alias("shared")),
+                    lambda x: ~(long_line(x["line"], min_chars) & x["shared"]))
+    return (joined.withColumns({"n_lines": F.size(lines).cast("long"),
+                                "n_dropped": F.when(touched, kept["line"])})
+            .withColumns({text: F.when(touched, F.array_join("n_dropped", "\n"))
+                          .otherwise(F.col(text)),
+                          "n_dropped": F.when(touched, F.col("n_lines") - F.size("n_dropped"))
+                          .otherwise(0).cast("long")}))

@@ -47,6 +47,16 @@ def test_no_rows_and_other_columns(spark):
     assert drop_shared_lines(docs.limit(0)).count() == 0
 
 
+def test_documents_of_very_many_shared_lines(spark):
+    """Time must grow with the number of lines only; other columns keep any name."""
+    text = "\n".join(f"line number {i} of a log that several documents hold" for i in range(100_000))
+    docs = spark.createDataFrame([(i, text + f"\n{i}", "x") for i in range(5)],
+                                 "doc_id long, text string, _line_drops string")
+    got = drop_shared_lines(docs).orderBy("doc_id").collect()
+    assert [(r["n_dropped"], r["_line_drops"]) for r in got] == [(100_000, "x")] * 4 + [(0, "x")]
+    assert [r["text"] for r in got] == ["0", "1", "2", "3", text + "\n4"]
+
+
 def test_perfect_hash_fills_every_slot_once():
     keys = np.unique(np.random.default_rng(0).integers(0, 1 << 63, 50_000, dtype=np.uint64))
     found = PerfectHash.load(*PerfectHash.build(keys).dump())

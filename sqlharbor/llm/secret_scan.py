@@ -24,6 +24,7 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"  # 18 characters or more
 HEX = r"[0-9a-f]{16,}"
 MIN_VALUE = 12
 WINDOW = 20
+PIECE = 256  # characters of a string looked at together, as reaching a character takes longer in long ones
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Bits per character a window must exceed, by the narrowest class that holds the string. The
 # fewer characters a class has, the more of them repeat among 20: each limit lies just below
@@ -89,6 +90,21 @@ def uncovered(whole: Column, spans: Column) -> Column:
 def peak_entropy(value: Column, window: int = WINDOW) -> Column:
     """The largest Shannon entropy, in bits per character, of any window of a string.
 
+    A long string is cut into pieces. Each also gets the start of the next one, so
+    that every window lies in one of them.
+    """
+    cut = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    pairs = F.arrays_zip(cut.alias("piece"), F.slice(cut, 2, F.greatest(F.size(cut), F.lit(1)))
+                         .alias("next"))
+    pieces = F.transform(pairs, lambda p: F.concat(
+        p["piece"], F.substring(F.coalesce(p["next"], F.lit("")), 1, window - 1)))
+    peaks = F.transform(pieces, lambda piece: piece_entropy(piece, window))
+    return F.coalesce(F.array_max(peaks), F.lit(float("-inf")))
+
+
+def piece_entropy(value: Column, window: int) -> Column:
+    """The largest entropy of any window of a short string.
+
     The entropy of a window of w characters is log2(w) - s / w, where s adds
     n * log2(n) over the counts n of its characters.
     """
@@ -146,12 +162,12 @@ def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") ->
     whole = F.coalesce(F.col(text), F.lit(""))
     assigned = F.filter(located(whole, ASSIGN, 0), lambda s: F.char_length(
         F.regexp_extract(s["value"], ASSIGN, 2)) >= MIN_VALUE)
-    formed = docs.withColumn("_formed", F.concat(assigned, located(whole, ACCESS, 1),
-                                                 located(whole, HEX, 2)))
+    formed = docs.withColumn(spans, F.concat(assigned, located(whole, ACCESS, 1),
+                                             located(whole, HEX, 2)))
     candidates = F.flatten(F.transform(located(whole, CANDIDATE, 3),
-                                       lambda c: uncovered(c, F.col("_formed"))))
+                                       lambda c: uncovered(c, F.col(spans))))
     random = F.filter(candidates, lambda c: looks_random(c["value"]))
-    return formed.withColumn(spans, F.array_sort(F.concat("_formed", random))).drop("_formed")
+    return formed.withColumn(spans, F.array_sort(F.concat(spans, random)))
 
 
 def spans_text(spans: Column) -> Column:

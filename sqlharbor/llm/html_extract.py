@@ -26,8 +26,10 @@ from sqlharbor.llm.optimizer import Adam
 from sqlharbor.llm.words import NOT_ALPHANUMERIC, find_words, groups
 
 # A quote opens a value only right after an equals sign; elsewhere it is a character like others.
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)"""
-                 r"""((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>""", re.S)
+# Both patterns take an unclosed tag up to the end of the page, so no search has to start again.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)"""
+                 r"""((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(>|\Z)""", re.S)
+PLAIN_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(>|\Z)", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 RAW = {"script", "style", "template", "svg", "iframe", "object", "noembed"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
@@ -65,11 +67,15 @@ def slot(name: str) -> int:
 
 
 def blocks(page: str) -> list[Block]:
-    """Text blocks in page order: hashed names on the way to each, and its decoded text."""
+    """Text blocks in page order: hashed names on the way to each, and its decoded text.
+
+    Where a quote is never closed, so that a tag would run to the end of the page,
+    this tag and all later ones end at the next ``>`` whatever is quoted.
+    """
     out: list[Block] = []
     stack: list[tuple[str, tuple[int, ...]]] = []
     held: list[str] = []
-    at = 0
+    at, pattern = 0, TAG
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(held)).split())
@@ -78,7 +84,12 @@ def blocks(page: str) -> list[Block]:
             out.append((tuple(s for name, slots in stack if name not in INLINE for s in slots),
                         text))
 
-    while m := TAG.search(page, at):
+    while m := pattern.search(page, at):
+        if m[4] == "":
+            if pattern is PLAIN_TAG:  # no tag, as nothing closes it
+                break
+            pattern = PLAIN_TAG
+            continue
         held.append(page[at:m.start()])
         at = m.end()
         if not m[2]:

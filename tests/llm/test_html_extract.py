@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from sqlharbor.llm.html_extract import (Batch, extract_main_text, random_page, sample_words,
+from sqlharbor.llm.html_extract import (Batch, blocks, extract_main_text, random_page, sample_words,
                                         train_labeller)
 
 PAGE = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style></head><body>
@@ -43,6 +43,18 @@ def test_quotes_inside_unquoted_attributes_lose_no_text(spark, model):
     assert got.first()["text"] == MAIN
 
 
+@pytest.mark.parametrize("page, texts", [
+    ("""<p>a</p><p title="x>b</p><p>c</p>""", ["a", "b", "c"]),
+    ("<p title='x>a</p>" * 200_001, ["a"] * 100_001),  # every other quote closes the one before
+    ("a < b" + "<i" * 200_000, ["a < b" + "<i" * 200_000]),
+    ("<p>a</p>" + "<!" * 200_000, ["a"]),
+    ("x" + """<b c=\"""" * 200_001 + ">y</b>", ["xy"]),
+], ids=["quote", "quotes", "tags", "declarations", "inline"])
+def test_unclosed_quotes_and_tags(page, texts):
+    """Time must grow with the length of the page only."""
+    assert [text for _, text in blocks(page)] == texts
+
+
 def test_held_out_layouts(model):
     rng = random.Random(77)
     made = [random_page(rng, ["some", "words", "here"]) for _ in range(300)]

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sqlharbor.operators import clusters, commands, concurrency, statements
+from sqlharbor.operators import (clusters, command_states, commands, concurrency, sequences,
+                                 statements)
 from sqlharbor.session import scratch_root
 from sqlharbor.sources.tables import read_table
 from sqlharbor.streaming import upsert_log
@@ -118,6 +119,17 @@ def cluster_idle_time(spark, table_dir):
                                          _t(spark, table_dir, "cluster_specs"))
 
 
+def command_cluster_states(spark, table_dir):
+    """Run time of each remote command by the state its cluster was in."""
+    return command_states.command_cluster_states(cluster_state_intervals(spark, table_dir),
+                                                 _t(spark, table_dir, "command_runs"))
+
+
+def frequent_statement_sequences(spark, table_dir):
+    """Sequences of query shapes that at least two working sessions hold."""
+    return sequences.frequent_statement_sequences(_t(spark, table_dir, "statements"))
+
+
 def warehouse_peak_concurrency(spark, table_dir):
     """The most statements in progress at once per warehouse and day."""
     return concurrency.warehouse_peak_concurrency(_t(spark, table_dir, "statements"),
@@ -444,6 +456,22 @@ FROM s LEFT JOIN cluster_specs USING (cluster_id)
 GROUP BY cluster_id, CAST(t AS DATE)
 """
 
+# Time before a cluster's first event is an interval without a state.
+COMMAND_CLUSTER_STATES_SQL = f"""
+WITH i AS ({CLUSTER_STATE_INTERVALS_SQL}),
+s AS (SELECT cluster_id, state, start_ts AS a, coalesce(end_ts, TIMESTAMP '9999-01-01') AS z FROM i
+      UNION ALL
+      SELECT c.cluster_id, NULL, TIMESTAMP '0001-01-01', coalesce(min(start_ts), TIMESTAMP '9999-01-01')
+      FROM (SELECT DISTINCT cluster_id FROM command_runs) c LEFT JOIN i ON c.cluster_id = i.cluster_id
+      GROUP BY c.cluster_id),
+r AS (SELECT command_id, cluster_id, submitted_at AS a,
+             coalesce(finished_at, submitted_at + INTERVAL 20 MINUTE) AS z FROM command_runs)
+SELECT command_id, r.cluster_id, state,
+       sum(epoch_us(least(r.z, s.z)) - epoch_us(greatest(r.a, s.a))) / 1e6 AS seconds
+FROM r JOIN s ON r.cluster_id = s.cluster_id AND least(r.z, s.z) > greatest(r.a, s.a)
+GROUP BY command_id, r.cluster_id, state
+"""
+
 # The number in progress can only peak where a statement or a day starts.
 WAREHOUSE_PEAK_CONCURRENCY_SQL = f"""
 WITH w AS ({STATEMENT_WAIT_TIMES_SQL}),

@@ -32,6 +32,7 @@ CASES = [
     (log_jobs.cluster_daily_uptime, log_jobs.CLUSTER_DAILY_UPTIME_SQL),
     (log_jobs.cluster_restart_loops, log_jobs.CLUSTER_RESTART_LOOPS_SQL),
     (log_jobs.cluster_idle_time, log_jobs.CLUSTER_IDLE_TIME_SQL),
+    (log_jobs.command_cluster_states, log_jobs.COMMAND_CLUSTER_STATES_SQL),
     (log_jobs.warehouse_peak_concurrency, log_jobs.WAREHOUSE_PEAK_CONCURRENCY_SQL),
     (log_jobs.cluster_start_decision, log_jobs.CLUSTER_START_DECISION_SQL),
     (log_jobs.command_outcome_summary, log_jobs.COMMAND_OUTCOME_SUMMARY_SQL),

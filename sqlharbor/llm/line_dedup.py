@@ -95,7 +95,11 @@ def fingerprint(keys: np.ndarray) -> np.ndarray:
 
 def line_hash(line: Column) -> Column:
     """Hash of a line without outer white space and with A-Z in lower case."""
-    return F.xxhash64(F.translate(F.btrim(line, F.lit(STRIPPED)), UPPER, UPPER.lower()))
+    bare = F.btrim(line, F.lit(STRIPPED))
+    # Without other letters, lower() changes A-Z alone, and is many times as fast as translate().
+    ascii_only = F.octet_length(line) == F.char_length(line)
+    return F.xxhash64(F.when(ascii_only, F.lower(bare)).otherwise(
+        F.translate(bare, UPPER, UPPER.lower())))
 
 
 def long_line(line: Column, min_chars: int) -> Column:

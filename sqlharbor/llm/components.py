@@ -51,16 +51,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component`` for every node that isn't itself the
     smallest of its component. Nodes are relinked to their smallest neighbour,
     first among larger ones and then among smaller ones, until nothing changes;
-    the number of rounds grows with the logarithm of the longest path.
+    the number of rounds grows with the logarithm of the longest path. All joins
+    are merge joins, so that no table of nodes is gathered on the driver.
     """
     current, before = staged(local_forest(edges), "edges"), None
     while True:
         both = current.union(current.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"),
+        larger = (both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"),
                                                               F.col("low").alias("b")).distinct())
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        smaller = (larger.join(lowest, "a").where("b != low").select(F.col("b").alias("a"),
+        smaller = (larger.join(lowest.hint("merge"), "a").where("b != low").select(F.col("b").alias("a"),
                                                                      F.col("low").alias("b")))
         current = staged(smaller.union(lowest).distinct(), "edges")
         state = current.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()

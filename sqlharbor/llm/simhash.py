@@ -91,7 +91,9 @@ def with_neighbours(distinct: DataFrame) -> DataFrame:
 
     keys = distinct.select("doc", F.explode(F.concat(half(0), half(32))).alias("key"))
     crowded = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    return distinct.join(keys.join(crowded, "key").select("doc").distinct(), "doc")
+    # Merge joins: the driver would have to gather the keys and fingerprints to broadcast them.
+    found = keys.join(crowded.hint("merge"), "key").select("doc").distinct()
+    return distinct.join(found.hint("merge"), "doc")
 
 
 def links(distinct: DataFrame) -> DataFrame:
@@ -121,9 +123,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     distinct = staged(prints.where("doc_id is not null").groupBy("bits").agg(
         F.min("doc_id").alias("doc")), "distinct-fingerprints")
     found = connected_components(local_forest(links(distinct)))
-    groups = distinct.join(found, F.col("doc") == F.col("node"), "left").select(
+    groups = distinct.join(found.hint("merge"), F.col("doc") == F.col("node"), "left").select(
         "bits", F.coalesce("component", "doc").alias("component_id"))
     # One row per fingerprint meets a fingerprint's many documents: a join that splits when skewed.
-    return prints.join(groups, "bits", "left").select(
+    return prints.join(groups.hint("merge"), "bits", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
         F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))

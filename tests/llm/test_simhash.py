@@ -9,8 +9,10 @@ import pytest
 import xxhash
 from documents import odd_documents, table_documents
 
+from sqlharbor.llm import components, simhash
 from sqlharbor.llm.components import connected_components
 from sqlharbor.llm.simhash import links, near_duplicate_groups, signed
+from sqlharbor.llm.staging import staged
 
 
 def fingerprint(text):
@@ -59,3 +61,17 @@ def test_components_of_a_long_path_and_no_edges(spark):
     assert len(found) == 300 and {r["component"] for r in found} == {0}
     assert connected_components(path.limit(0)).count() == 0
     assert near_duplicate_groups(odd_documents(spark).limit(0)).count() == 0
+
+
+def test_driver_gathers_no_fingerprints_or_nodes(spark, monkeypatch):
+    plans = []
+
+    def seen(df, purpose):
+        plans.append(df)
+        return staged(df, purpose)
+
+    for module in (components, simhash):
+        monkeypatch.setattr(module, "staged", seen)
+    plans.append(near_duplicate_groups(odd_documents(spark)))
+    assert len(plans) > 4
+    assert not [p for p in plans if "Broadcast" in p._jdf.queryExecution().executedPlan().toString()]

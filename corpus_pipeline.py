@@ -44,7 +44,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir:
     """Keep the document with the smallest id of each near-duplicate group."""
     groups = near_duplicate_groups(docs, shingle=SIMHASH_SHINGLE)
     others = groups.where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    # A shuffled join: in a corpus full of copies the driver would gather most ids to broadcast them.
+    return docs.join(others.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

@@ -35,3 +35,11 @@ def test_packing_lays_out_every_document(spark, small_dir):
 def test_unlabelled_documents_stay(spark, small_dir):
     docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.keep_known_languages(spark, docs, small_dir).count() == docs.count()
+
+
+def test_driver_gathers_no_ids_of_copies(spark, monkeypatch):
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 3)], "doc_id long, component_id long")
+    monkeypatch.setattr(corpus_pipeline, "near_duplicate_groups", lambda docs, shingle: groups)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, groups.select("doc_id"), "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"] for r in kept.collect()} == {1, 3}

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sqlharbor.operators import decode
+from sqlharbor.session import scratch_root
 
 CELL_COLUMNS = ["statement_id", "row_number", "position", "name", "type_name", "long_value",
                 "double_value", "boolean_value", "text_value"]
@@ -53,7 +54,8 @@ def ingest_results(spark: SparkSession, chunks: DataFrame, manifests: DataFrame,
         if committed(spark, cells_dir) and committed(spark, held_dir):
             continue
         mine = (bucket % F.lit(groups)) == F.lit(g)
-        good, quarantine = decode.decoded_chunks(chunks.where(mine), manifests.where(mine))
+        good, quarantine = decode.decoded_chunks(chunks.where(mine), manifests.where(mine),
+                                                 scratch_root(spark, "decoded-chunks"))
         rows = (good.select("statement_id", "chunk_index", "row_base", "cols",
                             F.posexplode("data_array").alias("row_index", "row"))
                 .withColumn("row_number", (F.col("row_base") + F.col("row_index")).cast("long")))

@@ -2,17 +2,17 @@
 
 Whether a string of ``length`` bytes occurs elsewhere is settled by prefix
 doubling, as in building a suffix array: positions are ranked by a hash of their
-first bytes, then by pairs of ranks at growing offsets, and Spark sorts the pairs
-each time. Positions whose pair is unique drop out, the rest go on until the
-ranks cover ``length`` bytes. This is done for one share of the strings after another,
-so that the tables being sorted stay small.
+first bytes, then by sorting pairs of ranks at growing offsets, until the ranks
+cover ``length`` bytes.
 
 Only positions that can matter enter that process. Each string elects a landmark,
 the smallest hash among its 24-byte pieces, so equal strings elect equal
 landmarks. Neighbouring strings mostly share theirs and form a stretch. A stretch
 whose landmark occurs nowhere else is unique. Stretches equal as a whole are
 folded into the one in the first document, which settles the others. What remains
-are the edges of repeated passages.
+are the edges of repeated passages. Their text is dealt out by landmark, and each
+task sorts the positions it got. Where a landmark has too many different stretches
+for one task, Spark sorts their positions over all tasks.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ from sqlharbor.llm.words import BASE, groups, powers, prefix_hash, scramble, spa
 
 PIECE = 24
 FIRST_RANK = 13  # bytes hashed to begin with; the first pair covers twice as many
-STRETCHES_PER_PART = 1_500_000
-BUCKETS_PER_PART = 8
-PASSES = 4  # over which the sorting is spread, to need as little disk at a time
+STRETCHES_PER_PART = 750_000
+EDGE_BYTES_PER_PART = 2 << 20
+CROWDED = 5_000  # different stretches of one landmark, beyond which all tasks sort them
 SENT_BYTES = 16 << 20
 RANKS_PER_BATCH = 200_000
 SPOT = np.dtype([("mark", "u8"), ("doc", "i8"), ("start", "i4"), ("count", "i4"), ("told", "?")])
@@ -71,14 +71,14 @@ def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     return marks[runs], text, runs - starts[text], counts
 
 
-def send_stretches(length: int, buckets: int):
-    """A batch function that deals the stretches of documents into buckets by landmark."""
+def send_stretches(length: int, parts: int):
+    """A batch function that packs the stretches of documents by the partition of their landmark."""
     def pack(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
         marks, docs, starts, counts = (np.concatenate(c) for c in zip(*found))
-        bucket = (marks >> np.uint64(48)).astype(np.int64) % buckets
-        order = np.argsort(bucket, kind="stable")
-        edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        # The landmark's upper bits chose the bucket; 48 more tell landmarks apart.
+        part = (scramble(marks) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        # 48 bits tell the landmarks of a partition apart.
         columns = (marks[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6], docs[order],
                    starts[order].astype(np.int32), counts[order].astype(np.int32))
         filled = np.flatnonzero(np.diff(edges))
@@ -88,7 +88,7 @@ def send_stretches(length: int, buckets: int):
             packed.append(pa.array([np.diff(c[a:z], prepend=c.dtype.type(0)).tobytes()
                                     for a, z in spans], pa.binary()))
         return pa.RecordBatch.from_arrays([pa.array(filled, pa.int32()), *packed],
-                                          ["bucket", "marks", "docs", "starts", "counts"])
+                                          ["part", "marks", "docs", "starts", "counts"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -261,6 +261,74 @@ def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc", "pos", "rank"])
 
 
+def edge_texts(length: int):
+    """A batch function over (doc, stretches, text): one row per stretch with the text it covers."""
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            docs, starts, marks, texts = [], [], [], []
+            for doc, spots, at, pieces in zip(b.column(0).to_pylist(), *(b.column(i) for i in (1, 2, 3))):
+                start, n, mark = (s.to_numpy() for s in spots.values.flatten())
+                at, pieces = at.values.to_numpy(), pieces.as_py()
+                piece = np.searchsorted(at, start, side="right") - 1
+                first = start - at[piece]
+                texts += [pieces[i][a:z] for i, a, z in zip(
+                    piece.tolist(), first.tolist(), (first + n + length - 1).tolist())]
+                docs.append(np.full(len(start), doc))
+                starts.append(start)
+                marks.append(mark)
+            if texts:
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(np.concatenate(c)) for c in (docs, starts, marks)),
+                     pa.array(texts, pa.binary())], ["doc", "start", "mark", "text"])
+
+    return apply
+
+
+def sort_edges(length: int):
+    """A batch function over all stretches of some landmarks: runs of strings that an earlier document holds.
+
+    Prefix doubling over the texts of the partition, which the caller keeps small.
+    """
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema(
+            [("doc", pa.int64()), ("start", pa.int32()), ("text", pa.binary())]))
+        if not len(rows):
+            return
+        sizes = pc.binary_length(rows["text"]).to_numpy().astype(np.int64)
+        data = np.frombuffer(b"".join(rows["text"].to_pylist()), np.uint8)
+        counts = sizes - length + 1
+        before = np.cumsum(counts) - counts
+        row = np.repeat(np.arange(len(rows)), counts)
+        inside = np.arange(len(row)) - before[row]
+        where = (np.cumsum(sizes) - sizes)[row] + inside
+        at = np.arange(len(data) - FIRST_RANK + 1)
+        ranks = span_hash(prefix_hash(data), at, at + FIRST_RANK)
+        ranks = scramble(ranks[:-FIRST_RANK] * np.uint64(BASE) + ranks[FIRST_RANK:])
+        *steps, last = offsets(length)
+        for step in steps:
+            ranks = np.unique(ranks, return_inverse=True)[1]
+            ranks = ranks[:-step] * len(data) + ranks[step:]
+        ranks = np.unique(ranks, return_inverse=True)[1]
+        ranks = ranks[where] * len(data) + ranks[where + last]
+        order = np.argsort(ranks)
+        new = np.append(True, np.diff(ranks[order]) != 0)
+        docs = rows["doc"].to_numpy()
+        first_doc = np.minimum.reduceat(docs[row[order]], np.flatnonzero(new))
+        repeated = np.zeros(len(row) + 1, bool)
+        repeated[order] = docs[row[order]] > first_doc[np.cumsum(new) - 1]
+        edge = np.append(True, repeated[1:] != repeated[:-1])
+        edge[before] = True
+        runs = np.flatnonzero(edge)
+        ends = np.append(runs[1:], len(row))
+        runs, ends = runs[repeated[runs]], ends[repeated[runs]]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs[row[runs]]),
+             pa.array((rows["start"].to_numpy()[row[runs]] + inside[runs]).astype(np.int32)),
+             pa.array((ends - runs).astype(np.int32))], ["doc", "start", "n"])
+
+    return apply
+
+
 def double_ranks(pairs: DataFrame, length: int) -> DataFrame:
     """Ranks over ``length`` bytes of all positions that share theirs, and of few others.
 
@@ -281,15 +349,18 @@ def double_ranks(pairs: DataFrame, length: int) -> DataFrame:
     return ranks
 
 
-def repeated_spans(source: DataFrame, length: int) -> DataFrame:
-    """Per document (``doc``) the spans to remove, from ``doc`` and binary ``data``."""
+def dealt_stretches(source: DataFrame, length: int) -> DataFrame:
+    """All stretches, packed, with those of one landmark in one partition and partitions of like size."""
     size = source.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     parts = max(1, math.ceil(2 * size / (length - PIECE + 2) / STRETCHES_PER_PART))
-    spots = staged(
-        source.mapInArrow(send_stretches(length, parts * BUCKETS_PER_PART), "bucket int, "
-                          "marks binary, docs binary, starts binary, counts binary")
-        .repartition(parts, "bucket").drop("bucket")
-        .mapInArrow(keep_repeated, "doc long, start int, n int, mark long"), "stretches")
+    return source.mapInArrow(send_stretches(length, parts), "part int, marks binary, docs binary, "
+                             "starts binary, counts binary").repartitionById(parts, "part").drop("part")
+
+
+def repeated_spans(source: DataFrame, length: int) -> DataFrame:
+    """Per document (``doc``) the spans to remove, from ``doc`` and binary ``data``."""
+    spots = staged(dealt_stretches(source, length).mapInArrow(
+        keep_repeated, "doc long, start int, n int, mark long"), "stretches")
     by_doc = spots.groupBy("doc").agg(F.collect_list(F.struct("start", "n", "mark")).alias("spots"))
     found = staged(source.join(by_doc, "doc").select("doc", "data", "spots").mapInArrow(
         describe(length), "doc long, start array<int>, n array<int>, mark array<long>, "
@@ -298,18 +369,30 @@ def repeated_spans(source: DataFrame, length: int) -> DataFrame:
     each = found.select("doc", F.explode(F.arrays_zip("start", "n", "mark", "hash")).alias("s")
                         ).select("doc", "s.*")
     contents = staged(each.groupBy("hash", "mark").agg(F.min("doc").alias("first_doc")), "contents")
-    crowded = contents.groupBy("mark").agg(F.count("*").alias("variants")).where("variants > 1")
-    firsts = contents.join(crowded, "mark", "left").select(
-        "hash", "first_doc", F.col("variants").isNotNull().alias("open"))
-    judged = staged(each.join(firsts, "hash").where("doc > first_doc or open").select(
-        "doc", "start", "n", "mark", (F.col("doc") > F.col("first_doc")).alias("repeated")), "judged")
+    # A landmark's strings can only differ in where they occur if its stretches began in several documents.
+    variety = contents.groupBy("mark").agg(
+        F.count("*").alias("variants"), F.min("first_doc").alias("a"), F.max("first_doc").alias("z")
+    ).where("a < z").select("mark", "variants")
+    firsts = contents.join(variety, "mark", "left").select("hash", "first_doc", "variants")
+    judged = staged(each.join(firsts, "hash").where("doc > first_doc or variants > 1").select(
+        "doc", "start", "n", "mark", (F.col("doc") > F.col("first_doc")).alias("repeated"),
+        (F.col("variants") > CROWDED).alias("crowded")), "judged")
     discard(contents)
     spans = judged.where("repeated").select("doc", "start", "n")
-    # Equal strings have equal landmarks, so each pass can decide its own share of them.
-    for turn in range(PASSES):
-        undecided = judged.where(~F.col("repeated") & (F.pmod("mark", F.lit(PASSES)) == turn)).groupBy(
-            "doc").agg(F.collect_list(F.struct("start", "n")).alias("spots"))
-        ranks = double_ranks(undecided.join(found.select("doc", "at", "bytes"), "doc").mapInArrow(
+    texts = found.select("doc", "at", "bytes")
+    sizes = {r["crowded"]: r["size"] for r in judged.where("not repeated").groupBy("crowded").agg(
+        F.sum(F.col("n") + length - 1).alias("size")).collect()}
+    if False in sizes:
+        edges = judged.where("not repeated and not crowded").groupBy("doc").agg(
+            F.collect_list(F.struct("start", "n", "mark")).alias("spots"))
+        spans = spans.union(staged(
+            edges.join(texts, "doc").mapInArrow(edge_texts(length), "doc long, start int, mark long, text binary")
+            .repartition(math.ceil(sizes[False] / EDGE_BYTES_PER_PART), "mark").drop("mark")
+            .mapInArrow(sort_edges(length), "doc long, start int, n int"), "repeated-edges"))
+    if True in sizes:
+        edges = judged.where("not repeated and crowded").groupBy("doc").agg(
+            F.collect_list(F.struct("start", "n")).alias("spots"))
+        ranks = double_ranks(edges.join(texts, "doc").mapInArrow(
             positions(length), "doc long, pos long, rank long, next long"), length)
         first = ranks.groupBy("rank").agg(F.min("doc").alias("first_doc"))
         spans = spans.union(staged(ranks.join(first, "rank").where("doc > first_doc").select(

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
-from documents import odd_documents, table_documents
+from documents import PASSAGE, odd_documents, table_documents
+from pyspark.sql import functions as F
 
-from sqlharbor.llm.substring_dedup import drop_repeated_passages
+from sqlharbor.llm import substring_dedup
+from sqlharbor.llm.substring_dedup import dealt_stretches, drop_repeated_passages
 
 
 def expected(rows, length=50):
@@ -35,3 +39,25 @@ def test_matches_plain_search(spark, small_dir, source):
 
 def test_no_rows(spark):
     assert drop_repeated_passages(odd_documents(spark).limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("crowded", [1, 5_000])
+def test_passage_in_many_contexts(spark, monkeypatch, crowded):
+    """Landmarks with few and with many different stretches take different ways to one result."""
+    monkeypatch.setattr(substring_dedup, "CROWDED", crowded)
+    letters = random.Random(3)
+    rows = [(i, "".join(letters.choices("abcd ", k=i % 40)) + PASSAGE[i % 7:80 - i % 11]
+             + "".join(letters.choices("abcd ", k=i % 30))) for i in range(200)]
+    want = dict(expected([(i, t.encode()) for i, t in rows]))
+    got = drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r[0]: (*r[1:4], bytes(r[4])) for r in got} == want
+
+
+def test_stretches_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "STRETCHES_PER_PART", 2_000)
+    source = spark.range(2_000).select(F.col("id").alias("doc"), F.concat(
+        *(F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(10))).cast("binary").alias("data"))
+    held = [r["held"] for r in dealt_stretches(source, 50).groupBy(F.spark_partition_id()).agg(
+        F.sum(F.octet_length("starts") / 4).alias("held")).collect()]
+    assert len(held) > 20
+    assert max(held) < 1.2 * sum(held) / len(held)

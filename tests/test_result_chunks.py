@@ -93,3 +93,23 @@ def test_cells_come_once_however_often_their_column_is_listed(spark, odd_dir):
     for job in (result_jobs.json_cell_decode, result_jobs.decimal_exact_decode):
         cells = job(spark, odd_dir).select("statement_id", "chunk_index", "row_index", "position")
         assert cells.count() == cells.distinct().count() > 0
+
+
+def test_large_bucket_is_written_by_several_tasks(spark, scratch):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    fetched = F.lit("2026-04-01").cast("timestamp_ntz")
+    cells = F.array(F.array(*(F.sha2(F.concat_ws("-", "id", F.lit(i)), 512) for i in range(20))))
+    batch = spark.range(2_000).select(
+        F.lit("s1").alias("statement_id"), F.col("id").cast("int").alias("chunk_index"),
+        F.col("id").alias("row_offset"), F.lit(1).cast("long").alias("row_count"),
+        F.lit(None).cast("int").alias("next_chunk_index"), cells.alias("data_array"),
+        fetched.alias("fetched_at"))
+    spark.conf.set(key, "512k")
+    try:
+        for _ in range(2):
+            stored = ops.upsert_chunks(spark, f"{scratch}/store", batch)
+    finally:
+        spark.conf.set(key, before)
+    assert stored.count() == stored.select("chunk_index").distinct().count() == 2_000
+    assert len(stored.inputFiles()) > 2

@@ -3,21 +3,21 @@
 Almost every result has a header of its own, so one Spark write per schema
 would mean one job per statement. Instead one job writes them all:
 
-1. Cells are decoded on the JVM into one array per value kind (integer,
+1. Chunks are sorted by statement where they are stored, so small results
+   share a task, and a result with very many chunks is read by many tasks.
+   Neither the texts nor the decoded values are shuffled.
+2. Cells are decoded on the JVM into one array per value kind (integer,
    floating, boolean, text, date, timestamp, exact decimal text), each as
    long as the statement's column list, and the statement's Arrow schema is
    attached as a JSON string.
-2. Rows are range-partitioned on (statement, row number): small results
-   share a task, and a result with a large share of all rows is cut into
-   many tasks by row number instead of landing in one.
 3. ``mapInArrow`` turns each statement's slice of a task's Arrow batch into
    a typed Arrow table (strided ``take`` over the flattened arrays, no per-row
    Python) and writes it as a Parquet file under
-   ``<out>/statement_id=<id>/``. File names depend only on the task's
-   partition and batch number, so a retried task overwrites its own files.
+   ``<out>/statement_id=<id>/``. Files are named by their first row, so a
+   retried task overwrites its own files, and name order is row order.
 
-Every statement also gets one marker row, so a result without rows still
-gets a (zero-row) file carrying its schema. Type tags map as follows:
+A statement without rows gets one marker row instead, and so a (zero-row)
+file carrying its schema. Type tags map as follows:
 LONG, INT and SHORT to 64-bit integers (the decoding accepts any 64-bit
 value), DOUBLE and FLOAT to double (cells decode as doubles, and a FLOAT
 column may hold values beyond 32-bit range), DECIMAL with a declared precision
@@ -61,22 +61,21 @@ def column_kind(type_name: Column, precision: Column, scale: Column) -> Column:
             .otherwise(F.lit("text")))
 
 
-def base_columns(ordered: DataFrame) -> DataFrame:
-    """Per statement: ``tcols``, the column list with each column's value kind."""
-    tcols = F.transform("cols", lambda c: F.struct(
+def _typed_cols() -> Column:
+    """The column list ``cols`` with each column's value kind."""
+    return F.transform("cols", lambda c: F.struct(
         c["position"].alias("position"),
         column_kind(c["type_name"], c["type_precision"], c["type_scale"]).alias("kind"),
         C.effective_type(c["type_name"]).alias("tag"),
         c["type_precision"].alias("precision"), c["type_scale"].alias("scale"),
         c["name"].alias("name")))
-    return ordered.select("statement_id", tcols.alias("tcols"))
 
 
 def _checked_kinds() -> tuple[str, ...]:
     return ("date", "timestamp", "decimal")
 
 
-def column_fixes(rows: DataFrame, base: DataFrame) -> DataFrame:
+def column_fixes(chunks: DataFrame) -> DataFrame:
     """Per statement, the columns whose declared type cannot hold every cell.
 
     Returns (statement_id, fixes), ``fixes`` a map from position to the
@@ -86,13 +85,13 @@ def column_fixes(rows: DataFrame, base: DataFrame) -> DataFrame:
     of those three kinds are looked at, and only one row per fixed column
     leaves the aggregation.
     """
-    checked = rows.select("statement_id", "row").join(base, "statement_id").select(
-        "statement_id", F.inline(F.filter(F.transform("tcols", lambda c: F.struct(
-            c["position"].alias("position"), c["kind"].alias("kind"),
-            c["precision"].alias("precision"),
-            _fits(_cell(F.col("row"), c), c).alias("fits"),
-            _digits(_cell(F.col("row"), c), c).alias("digits"))),
-            lambda z: z["kind"].isin(*_checked_kinds()) & z["fits"].isNotNull())))
+    columns = F.filter(_typed_cols(), lambda c: c["kind"].isin(*_checked_kinds()))
+    rows = chunks.select("statement_id", "data_array", columns.alias("tcols")).where(
+        F.size("tcols") > 0).select("statement_id", "tcols", F.explode("data_array").alias("row"))
+    checked = rows.select("statement_id", F.inline(F.transform("tcols", lambda c: F.struct(
+        c["position"].alias("position"), c["kind"].alias("kind"), c["precision"].alias("precision"),
+        _fits(_cell(F.col("row"), c), c).alias("fits"),
+        _digits(_cell(F.col("row"), c), c).alias("digits"))))).where(F.col("fits").isNotNull())
     per_column = checked.groupBy("statement_id", "position").agg(
         F.first("kind").alias("kind"), F.first("precision").alias("precision"),
         F.bool_and("fits").alias("fits"), F.max("digits").alias("digits"))
@@ -124,9 +123,10 @@ def _digits(cell: Column, c: Column) -> Column:
                   F.greatest(F.char_length(integer) + c["scale"], F.lit(1)))
 
 
-def typed_columns(base: DataFrame, fixes: DataFrame) -> DataFrame:
-    """``tcols`` with the fixes applied, and the schema as JSON for the writer."""
-    joined = base.join(fixes, "statement_id", "left")
+def typed_columns(described: DataFrame, fixes: DataFrame) -> DataFrame:
+    """``cols`` replaced by ``tcols`` with the fixes applied, and by the schema as JSON for the writer."""
+    kept = [c for c in described.columns if c != "cols"]
+    joined = described.select(*kept, _typed_cols().alias("tcols")).join(fixes, "statement_id", "left")
     tcols = F.transform("tcols", lambda c: F.struct(
         c["position"].alias("position"),
         F.coalesce(F.col("fixes")[c["position"]]["kind"], c["kind"]).alias("kind"),
@@ -134,11 +134,11 @@ def typed_columns(base: DataFrame, fixes: DataFrame) -> DataFrame:
         F.coalesce(F.col("fixes")[c["position"]]["precision"],
                    c["precision"]).alias("precision"),
         c["scale"].alias("scale"), c["name"].alias("name")))
-    with_t = joined.select("statement_id", tcols.alias("tcols"))
+    with_t = joined.select(*kept, tcols.alias("tcols"))
     schema = F.to_json(F.transform("tcols", lambda c: F.struct(
         c["name"].alias("name"), c["kind"].alias("kind"), c["tag"].alias("tag"),
         c["precision"].alias("precision"), c["scale"].alias("scale"))))
-    return with_t.select("statement_id", "tcols", schema.alias("schema_json"))
+    return with_t.select(*kept, "tcols", schema.alias("schema_json"))
 
 
 def _cell(row: Column, c: Column) -> Column:
@@ -163,12 +163,16 @@ def _value_arrays(row: Column, tcols: Column) -> list[Column]:
     ]
 
 
-def typed_rows(rows: DataFrame, typed: DataFrame) -> DataFrame:
-    """Value arrays per result row, plus one marker row (row_number -1) per statement."""
-    joined = rows.select("statement_id", "row_number", "row").join(typed, "statement_id")
-    values = joined.select("statement_id", "row_number", "schema_json",
-                           *_value_arrays(F.col("row"), F.col("tcols")))
-    markers = typed.select("statement_id", F.lit(-1).cast("long").alias("row_number"),
+def typed_rows(chunks: DataFrame, ordered: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Value arrays per result row, plus a marker row (row_number -1) per statement without rows."""
+    typed = typed_columns(chunks.select("statement_id", "chunk_index", "row_base", "data_array", "cols"), fixes)
+    rows = typed.sortWithinPartitions("statement_id", "chunk_index").select(
+        "statement_id", "row_base", "tcols", "schema_json", F.posexplode("data_array").alias("row_index", "row"))
+    values = rows.select("statement_id", (F.col("row_base") + F.col("row_index")).alias("row_number"),
+                         "schema_json", *_value_arrays(F.col("row"), F.col("tcols")))
+    filled = chunks.where(F.size("data_array") > 0).select("statement_id").distinct()
+    empty = typed_columns(ordered.join(filled, "statement_id", "left_anti"), fixes)
+    markers = empty.select("statement_id", F.lit(-1).cast("long").alias("row_number"),
                            "schema_json",
                            *[F.lit(None).cast(_array_type(k)).alias(k) for k in KINDS])
     return values.unionByName(markers)
@@ -188,9 +192,7 @@ def arrow_writer(out_path: str):
         import pyarrow.compute as pc
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq
-        from pyspark import TaskContext
 
-        part = TaskContext.get().partitionId()
         fs, root = pafs.FileSystem.from_uri(out_path)
 
         def arrow_type(col):
@@ -215,18 +217,22 @@ def arrow_writer(out_path: str):
                 names.append(name)
             return names
 
-        for seq, batch in enumerate(batches):
+        for batch in batches:
             ids = batch.column("statement_id")
             out_ids, out_files, out_rows = [], [], []
             if batch.num_rows:
                 total = batch.num_rows
-                change = pc.not_equal(ids.slice(1), ids.slice(0, total - 1))
+                # A task may hold distant parts of a long result: each gets a file of its own.
+                at = batch.column("row_number")
+                change = pc.or_(pc.not_equal(ids.slice(1), ids.slice(0, total - 1)),
+                                pc.not_equal(at.slice(1), pc.add(at.slice(0, total - 1), 1)))
                 starts = [0] + (pc.indices_nonzero(change).to_numpy() + 1).tolist()
                 for k, start in enumerate(starts):
                     end = starts[k + 1] if k + 1 < len(starts) else total
                     piece = batch.slice(start, end - start)
                     sid = ids[start].as_py()
                     cols = json.loads(piece.column("schema_json")[0].as_py())
+                    first = max(0, piece.column("row_number")[0].as_py())
                     real = pc.greater_equal(piece.column("row_number"), 0)
                     piece = piece.filter(real)
                     n, width = piece.num_rows, len(cols)
@@ -246,8 +252,8 @@ def arrow_writer(out_path: str):
                     table = pa.Table.from_arrays(arrays, schema=pa.schema(fields))
                     folder = f"{root}/statement_id={quote(sid, safe='')}"
                     fs.create_dir(folder, recursive=True)
-                    name = f"{folder}/part-{part:05d}-{seq:05d}.parquet"
-                    pq.write_table(table, name, filesystem=fs)
+                    name = f"{folder}/part-{first:012d}.parquet"
+                    pq.write_table(table, name, filesystem=fs, store_schema=False)
                     out_ids.append(sid)
                     out_files.append(name)
                     out_rows.append(n)
@@ -257,19 +263,17 @@ def arrow_writer(out_path: str):
     return write
 
 
-def write_typed_tables(rows: DataFrame, ordered: DataFrame, out_path: str,
-                       partitions: int | None = None) -> DataFrame:
+def write_typed_tables(chunks: DataFrame, ordered: DataFrame, out_path: str, scratch: str) -> DataFrame:
     """Write one typed table per statement under ``out_path/tables``.
 
-    ``rows`` are decoded result rows (``decode.result_rows``); ``ordered``
-    the statements to write with their ordered column arrays. Returns the
+    ``chunks`` are decodable chunks (``decode.decoded_chunks``); ``ordered``
+    the statements to write with their ordered column arrays. Columns whose type
+    is changed are listed under ``scratch``, a new shared folder. Returns the
     files written, one row per (statement, file) with its row count; the
     write happens when that frame is computed.
     """
-    base = base_columns(ordered)
-    typed = typed_columns(base, column_fixes(rows, base))
-    staged = typed_rows(rows, typed)
-    n = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = staged.repartitionByRange(n, "statement_id", "row_number") \
-        .sortWithinPartitions("statement_id", "row_number")
-    return ranged.mapInArrow(arrow_writer(os.path.join(out_path, "tables")), WRITTEN_SCHEMA)
+    fixes = column_fixes(chunks)
+    fixes.write.parquet(f"{scratch}/fixes")
+    fixes = chunks.sparkSession.read.schema(fixes.schema).parquet(f"{scratch}/fixes")
+    return typed_rows(chunks, ordered, fixes).mapInArrow(
+        arrow_writer(os.path.join(out_path, "tables")), WRITTEN_SCHEMA)

@@ -45,3 +45,23 @@ def test_typed_tables_shuffle_no_texts_and_keep_row_order(spark, scratch):
     assert sum(r["rows"] for r in files.collect()) == 400
     assert pq.read_table(f"{scratch}/tables/statement_id=long").column("n").to_pylist() == list(range(400))
     assert pq.read_table(f"{scratch}/tables/statement_id=none").num_rows == 0
+
+
+def test_streamed_cells_are_read_without_a_shuffle(spark, scratch):
+    # Made-up versions: the second batch decodes statement "7" again.
+    for batch, ids in enumerate([range(3000), [7]]):
+        keys = spark.createDataFrame([(str(i),) for i in ids], "statement_id string")
+        cells = keys.selectExpr("statement_id", "0L row_number", "0 position", "'n' name", "'STRING' type_name",
+                                "1L long_value", "1D double_value", "true boolean_value", f"'{batch}' text_value")
+        upsert_log.write_batch(cells, f"{scratch}/cells", batch)
+        upsert_log.write_batch(keys.selectExpr("statement_id", "'' reason"), f"{scratch}/quarantine", batch)
+        upsert_log.write_batch(keys, f"{scratch}/touched", batch)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    try:
+        current, _ = streams.current_cells(spark, scratch)
+        assert shuffles(current, "text_value") == 0
+        assert current.count() == 3000
+        assert [r.text_value for r in current.where("statement_id = '7'").collect()] == ["1"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

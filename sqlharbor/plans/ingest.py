@@ -9,12 +9,15 @@ costs at most the group in flight and no statement is written twice.
 Inside a group the cell table is partitioned by a hash bucket of
 ``statement_id`` and sorted by statement and row, so the rows of one
 statement sit together in few files without making one folder per
-statement (which would be millions of folders at scale).
+statement (which would be millions of folders at scale). Chunks are sorted
+before they are decoded, as sorting their many cells would take far more room.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +44,18 @@ def committed(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(marker))
 
 
+@contextmanager
+def written_as_ordered(spark: SparkSession, folders: int) -> Iterator[None]:
+    """Let partitioned writes keep up to ``folders`` files open instead of sorting the rows by folder."""
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(folders))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def ingest_results(spark: SparkSession, chunks: DataFrame, manifests: DataFrame, out_path: str,
                    groups: int = DEFAULT_GROUPS, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Decode every result into ``out_path/cells``; quarantine into ``out_path/quarantine``.
@@ -56,12 +71,10 @@ def ingest_results(spark: SparkSession, chunks: DataFrame, manifests: DataFrame,
         mine = (bucket % F.lit(groups)) == F.lit(g)
         good, quarantine = decode.decoded_chunks(chunks.where(mine), manifests.where(mine),
                                                  scratch_root(spark, "decoded-chunks"))
-        rows = (good.select("statement_id", "chunk_index", "row_base", "cols",
-                            F.posexplode("data_array").alias("row_index", "row"))
-                .withColumn("row_number", (F.col("row_base") + F.col("row_index")).cast("long")))
+        rows = decode.chunk_table_rows(good.sortWithinPartitions(bucket, "statement_id", "chunk_index"))
         cells = decode.result_cells(rows).withColumn("bucket", bucket)
-        (cells.sortWithinPartitions("bucket", "statement_id", "row_number", "position")
-         .write.mode("overwrite").partitionBy("bucket").parquet(cells_dir))
+        with written_as_ordered(spark, buckets):
+            cells.write.mode("overwrite").partitionBy("bucket").parquet(cells_dir)
         quarantine.write.mode("overwrite").parquet(held_dir)
     return spark.read.parquet(os.path.join(out_path, "cells")).select(*CELL_COLUMNS)
 

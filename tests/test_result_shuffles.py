@@ -37,6 +37,15 @@ def _results(spark, chunks: int = 200):
                                    for s in ("long", "none")], RESULT_MANIFESTS))
 
 
+def test_cells_shuffle_texts_once(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffles(positioned_cells(*_results(spark)), TEXTS) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_typed_tables_shuffle_no_texts_and_keep_row_order(spark, scratch):
     chunks, manifests = _results(spark)
     good, _ = decoded_chunks(chunks, manifests, f"{scratch}/joined")

@@ -5,26 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sqlharbor.operators.chunks import latest_chunks
-from sqlharbor.operators.decode import ordered_manifests
+from sqlharbor.operators.decode import chunks_joined, ordered_manifests
 from sqlharbor.operators.ordering import previous_row, time_bucket
-from sqlharbor.operators.skew import salted_join
 
 DAY_SECONDS = 86_400
 
 
-def distinct_rows(chunks: DataFrame, manifests: DataFrame) -> DataFrame:
-    """How often each row stands in each result: statement_id, row_key, n.
-
-    ``row_key`` digests the cells as text in output order, NULL like empty text.
-    """
-    stored = salted_join(latest_chunks(chunks).select("statement_id", "chunk_index", "data_array"),
-                         manifests, ["statement_id"], "chunk_index")
-    cells = F.transform("cols", lambda c: F.coalesce(F.get("row", c["position"]), F.lit("")))
-    return stored.select("statement_id", "cols", F.explode("data_array").alias("row")).groupBy(
-        "statement_id", F.sha2(F.to_json(cells), 256).alias("row_key")).agg(F.count("*").alias("n"))
-
-
 def rerun_result_changes(statements: DataFrame, chunks: DataFrame, manifests: DataFrame) -> DataFrame:
     """What changed in the result of each rerun since the run of the same text before it.
 
@@ -40,13 +26,17 @@ def rerun_result_changes(statements: DataFrame, chunks: DataFrame, manifests: Da
     pairs = previous_row(runs, ["text_key"], ["submitted_at", "statement_id"], "day", ["statement_id"],
                          "previous").where("previous is not null").select(
         "statement_id", F.col("previous.statement_id").alias("previous_id"))
-    counts = distinct_rows(chunks, columns)
     part = F.explode(F.array(F.struct(F.col("statement_id").alias("source"), F.lit(1).alias("sign")),
                              F.struct(F.col("previous_id").alias("source"), F.lit(-1).alias("sign"))))
-    uses = pairs.select("statement_id", part.alias("p")).select(
-        F.col("p.source").alias("statement_id"), F.col("statement_id").alias("run"), "p.sign")
-    balance = salted_join(counts, uses, ["statement_id"], "row_key").groupBy("run", "row_key").agg(
-        F.sum(F.col("n") * F.col("sign")).alias("more"))
+    uses = pairs.select("statement_id", part.alias("p")).groupBy(F.col("p.source").alias("source")).agg(
+        F.collect_list(F.struct(F.col("statement_id").alias("run"), "p.sign")).alias("uses"))
+    used = columns.join(uses.withColumnRenamed("source", "statement_id"), "statement_id")
+    # A row's digest covers its cells as text in output order, NULL like empty text.
+    cells = F.transform("cols", lambda c: F.coalesce(F.get("row", c["position"]), F.lit("")))
+    rows = chunks_joined(chunks, used).select("cols", "uses", F.explode("data_array").alias("row")).select(
+        "uses", F.unhex(F.sha2(F.to_json(cells), 256)).alias("row_key"))
+    balance = rows.select("row_key", F.inline("uses")).groupBy("run", "row_key").agg(
+        F.sum("sign").alias("more"))
     changes = balance.groupBy(F.col("run").alias("statement_id")).agg(
         F.sum(F.greatest("more", F.lit(0))).alias("added"),
         F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("removed"))

@@ -46,6 +46,10 @@ def test_cells_shuffle_texts_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_rerun_changes_shuffle_texts_once(spark):
+    assert shuffles(rerun_result_changes(spark.createDataFrame([], STATEMENTS), *_results(spark)), TEXTS) == 1
+
+
 def test_typed_tables_shuffle_no_texts_and_keep_row_order(spark, scratch):
     chunks, manifests = _results(spark)
     good, _ = decoded_chunks(chunks, manifests, f"{scratch}/joined")
